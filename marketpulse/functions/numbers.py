@@ -39,3 +39,9 @@ def plain_decimal(text: Column) -> Column:
     """Trimmed ``text`` as a double if it is a plain decimal number, else NULL."""
     t = strip_blanks(text)
     return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double"))
+
+
+def two_places_text(x: Column) -> Column:
+    """A double as text with exactly two decimals, rounded half away from zero,
+    without thousands separators (12.3 gives '12.30')."""
+    return F.round(x.cast(EXACT_DECIMAL), 2).cast("decimal(38,2)").cast("string")
