@@ -50,8 +50,9 @@ def price_alerts(prefs: DataFrame, ticks: DataFrame, order_cols: tuple[str, ...]
     """Per (preference, side) that fires: first crossing tick and crossing count.
 
     ``ticks`` has symbol, event_time and price; the first crossing is the one
-    with the smallest (event_time, *order_cols). Alert symbols are trimmed
-    and upper-cased before matching; tick symbols are used as given.
+    with the smallest (event_time, *order_cols), and its ``order_cols`` are
+    returned as ``first_<col>``. Alert symbols are trimmed and upper-cased
+    before matching; tick symbols are used as given.
     """
     limits = alert_limits(prefs)
     first = F.struct(F.col("event_time"), *[F.col(c) for c in order_cols], F.col("price"))
@@ -76,6 +77,7 @@ def price_alerts(prefs: DataFrame, ticks: DataFrame, order_cols: tuple[str, ...]
     fired = run.where((F.col("kind") == 0) & (F.col("crossing_ticks") > 0))
     return fired.select("preference_id", "user_id", "symbol", "side",
                         F.col("first_cross.event_time").alias("first_event_time"),
+                        *[F.col(f"first_cross.{c}").alias(f"first_{c}") for c in order_cols],
                         F.col("first_cross.price").alias("first_price"),
                         F.col("crossing_ticks").cast("bigint").alias("crossing_ticks"))
 

@@ -9,14 +9,16 @@ DataFrame operations followed by one of two write patterns:
   overwrite; untouched partitions are never read or written.
 
 A rewrite reads the partitions it replaces, so the new contents are first
-materialised with ``DataFrame.checkpoint`` into the session's shared
-checkpoint folder, cutting the lineage back to the files being replaced.
+written to a staging table in the session's shared checkpoint folder, cutting
+the lineage back to the files being replaced; the staging table is removed
+once the rewrite is done.
 Writes raise on failure; nothing is swallowed or only logged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,27 +27,36 @@ from ..session import checkpoint_root
 from .tables import path_exists
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> DataFrame:
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
     """Append the rows of ``rows`` whose ``key`` is not stored at ``path`` yet.
 
-    Returns the appended rows (lazily recomputed; use the stored table to
-    read the result). Rerunning with the same input appends nothing.
+    Rerunning with the same input appends nothing.
     """
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        new = rows.join(stored, key, "left_anti")
-    else:
-        new = rows
-    new = _materialise(spark, new)
-    new.write.mode("append").parquet(path)
-    return new
+    if not path_exists(spark, path):
+        rows.write.mode("errorifexists").parquet(path)
+        return
+    stored = spark.read.parquet(path).select(*key)
+    with staged(spark, rows.join(stored, key, "left_anti")) as new:
+        new.write.mode("append").parquet(path)
+
 
+class staged:
+    """Context manager: ``df`` written to a staging table below the checkpoint
+    root and read back; the staging table is deleted on exit."""
 
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
-    checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    def __init__(self, spark: SparkSession, df: DataFrame):
+        self.spark = spark
+        self.df = df
+        self.path = f"{checkpoint_root(spark)}/marketpulse/staging-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> DataFrame:
+        self.df.write.mode("errorifexists").parquet(self.path)
+        return self.spark.read.schema(self.df.schema).parquet(self.path)
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col: str) -> None:
@@ -56,9 +67,28 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col
     that should become empty is not touched by a dynamic overwrite, so use
     :func:`drop_partitions` for removals.
     """
-    new = _materialise(spark, rows)
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(part_col).parquet(path))
+    with staged(spark, rows) as new:
+        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part_col).parquet(path))
+
+
+def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
+                 part_col: str, schema) -> None:
+    """Upsert ``rows`` (which carry ``part_col``) into the table at ``path`` by ``key``.
+
+    Stored rows of the touched partitions whose key is in ``rows`` are
+    replaced; everything else stays. Applying the same rows twice gives the
+    same table, which makes this a safe micro-batch writer.
+    """
+    parts = [r[0] for r in rows.select(part_col).distinct().collect()]
+    if not parts:
+        return
+    if path_exists(spark, path):
+        stored = spark.read.schema(schema).parquet(path).where(F.col(part_col).isin(parts))
+        merged = stored.join(rows.select(*key), key, "left_anti").unionByName(rows.select(*schema.fieldNames()))
+    else:
+        merged = rows.select(*schema.fieldNames())
+    rewrite_partitions(spark, merged, path, part_col)
 
 
 def drop_partitions(spark: SparkSession, path: str, part_col: str, values: list) -> int:
