@@ -43,3 +43,38 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/marketpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Operators that run pandas code on executors (the Isolation Forest and the
+    block-wise correlation) call this first. The package is zipped once per
+    session into the shared checkpoint root and added with ``addPyFile``, so
+    every executor, including ones started later, receives it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_marketpulse_shipped", False):
+        return
+    import io
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{checkpoint_root(spark)}/marketpulse/lib-{uuid.uuid4().hex[:12]}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    sc._marketpulse_shipped = True

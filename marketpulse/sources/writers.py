@@ -27,17 +27,20 @@ from ..session import checkpoint_root
 from .tables import path_exists
 
 
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
-    """Append the rows of ``rows`` whose ``key`` is not stored at ``path`` yet.
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
+                    part_col: str | None = None) -> None:
+    """Append the rows of ``rows`` whose ``key`` is not stored at ``path`` yet
+    (partitioned by ``part_col`` when given). Rerunning appends nothing."""
+    def write(df: DataFrame, mode: str) -> None:
+        w = df.write.mode(mode)
+        (w.partitionBy(part_col) if part_col else w).parquet(path)
 
-    Rerunning with the same input appends nothing.
-    """
     if not path_exists(spark, path):
-        rows.write.mode("errorifexists").parquet(path)
+        write(rows, "errorifexists")
         return
     stored = spark.read.parquet(path).select(*key)
     with staged(spark, rows.join(stored, key, "left_anti")) as new:
-        new.write.mode("append").parquet(path)
+        write(new, "append")
 
 
 class staged:
