@@ -27,9 +27,8 @@ def payload_text(payload: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & (F.length(text) > 0), text)
 
 
-def parse_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it is a JSON object, else NULL."""
-    parsed = F.try_parse_json(text)
+def object_or_null(text: Column, parsed: Column) -> Column:
+    """``parsed`` (the VARIANT of ``text``) when ``text`` is a JSON object, else NULL."""
     return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
 
 
@@ -43,34 +42,35 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_json_null(value: Column) -> Column:
-    return json_type(value) == "VOID"
+# The predicates below take the JSON type name computed by json_type, so a
+# value's type is worked out once however many tests look at it.
 
+def is_null_type(t: Column) -> Column:
+    return t == "VOID"
 
-def is_json_string(value: Column) -> Column:
-    return json_type(value) == "STRING"
 
+def is_string_type(t: Column) -> Column:
+    return t == "STRING"
 
-def is_json_integer(value: Column) -> Column:
-    t = json_type(value)
+
+def is_integer_type(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
 
 
-def is_json_number(value: Column) -> Column:
-    t = json_type(value)
+def is_number_type(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def as_string(value: Column) -> Column:
-    return F.when(is_json_string(value), F.try_variant_get(value, "$", "string"))
+def as_string(value: Column, t: Column) -> Column:
+    return F.when(is_string_type(t), F.try_variant_get(value, "$", "string"))
 
 
-def as_double(value: Column) -> Column:
-    return F.when(is_json_number(value), F.try_variant_get(value, "$", "double"))
+def as_double(value: Column, t: Column) -> Column:
+    return F.when(is_number_type(t), F.try_variant_get(value, "$", "double"))
 
 
-def as_long(value: Column) -> Column:
-    return F.when(is_json_integer(value), F.try_variant_get(value, "$", "bigint"))
+def as_long(value: Column, t: Column) -> Column:
+    return F.when(is_integer_type(t), F.try_variant_get(value, "$", "bigint"))
 
 
 def parse_tick_time(text: Column) -> Column:

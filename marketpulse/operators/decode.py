@@ -25,9 +25,23 @@ REASONS = ("not_json", "missing_key", "bad_timestamp", "bad_type")
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Messages with ``_obj`` (VARIANT object or NULL) and one VARIANT per key."""
-    df = messages.withColumn("_obj", J.parse_object(J.payload_text(F.col("payload"))))
-    return df.withColumns({f"_v_{k}": J.field(F.col("_obj"), k) for k in J.TICK_KEYS})
+    """Messages with ``_obj`` (the payload as a VARIANT object, or NULL) and,
+    per key, its VARIANT value ``_v_<key>`` and JSON type name ``_t_<key>``.
+
+    Each step is its own projection: an expression used several times later
+    (the text, the parse, a value's type) is then computed once per message.
+    """
+    df = messages.withColumn("_text", J.payload_text(F.col("payload")))
+    df = df.withColumn("_parsed", F.try_parse_json(F.col("_text")))
+    df = df.withColumn("_obj", J.object_or_null(F.col("_text"), F.col("_parsed")))
+    df = df.withColumns({f"_v_{k}": J.field(F.col("_obj"), k) for k in J.TICK_KEYS})
+    return df.withColumns({f"_t_{k}": J.json_type(F.col(f"_v_{k}")) for k in J.TICK_KEYS})
+
+
+def _fields(df: DataFrame):
+    v = {k: F.col(f"_v_{k}") for k in J.TICK_KEYS}
+    t = {k: F.col(f"_t_{k}") for k in J.TICK_KEYS}
+    return v, t
 
 
 def decode_ticks(messages: DataFrame) -> DataFrame:
@@ -38,51 +52,51 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     timestamp text are kept exactly as sent.
     """
     df = _parsed(messages)
-    v = {k: F.col(f"_v_{k}") for k in J.TICK_KEYS}
+    v, t = _fields(df)
     out = df.select(
         "msg_id",
         "arrival_time",
-        J.as_string(v["symbol"]).alias("symbol"),
-        J.as_string(v["timestamp"]).alias("timestamp"),
-        J.as_double(v["price"]).alias("price"),
-        J.as_long(v["volume"]).alias("volume"),
-        J.as_double(v["bid"]).alias("bid"),
-        J.as_double(v["ask"]).alias("ask"),
+        J.as_string(v["symbol"], t["symbol"]).alias("symbol"),
+        J.as_string(v["timestamp"], t["timestamp"]).alias("timestamp"),
+        J.as_double(v["price"], t["price"]).alias("price"),
+        J.as_long(v["volume"], t["volume"]).alias("volume"),
+        J.as_double(v["bid"], t["bid"]).alias("bid"),
+        J.as_double(v["ask"], t["ask"]).alias("ask"),
     )
     return out.withColumn("event_time", J.parse_tick_time(F.col("timestamp")))
 
 
 def _classified(messages: DataFrame) -> DataFrame:
     df = _parsed(messages)
-    v = {k: F.col(f"_v_{k}") for k in J.TICK_KEYS}
+    v, t = _fields(df)
     missing = None
     for k in J.TICK_KEYS:
         m = v[k].isNull()
         missing = m if missing is None else (missing | m)
-    event_time = F.when(J.is_json_string(v["timestamp"]),
-                        J.parse_tick_time(J.as_string(v["timestamp"])))
     measure_ok = None
     for k in ("price", "bid", "ask"):
-        ok = J.is_json_number(v[k]) | J.is_json_null(v[k])
+        ok = J.is_number_type(t[k]) | J.is_null_type(t[k])
         measure_ok = ok if measure_ok is None else (measure_ok & ok)
-    types_ok = (J.is_json_string(v["symbol"]) & measure_ok
-                & (J.is_json_integer(v["volume"]) | J.is_json_null(v["volume"])))
+    types_ok = (J.is_string_type(t["symbol"]) & measure_ok
+                & (J.is_integer_type(t["volume"]) | J.is_null_type(t["volume"])))
+    df = df.withColumn("_event_time", J.parse_tick_time(J.as_string(v["timestamp"], t["timestamp"])))
     reason = (F.when(F.col("_obj").isNull(), F.lit("not_json"))
               .when(missing, F.lit("missing_key"))
-              .when(event_time.isNull(), F.lit("bad_timestamp"))
+              .when(F.col("_event_time").isNull(), F.lit("bad_timestamp"))
               .when(~types_ok, F.lit("bad_type")))
-    valid = reason.isNull()
+    df = df.withColumn("reason", reason)
+    valid = F.col("reason").isNull()
     return df.select(
         "msg_id",
         "payload",
         valid.alias("valid"),
-        reason.alias("reason"),
-        F.when(valid, J.as_string(v["symbol"])).alias("symbol"),
-        F.when(valid, event_time).alias("event_time"),
-        F.when(valid, J.as_double(v["price"])).alias("price"),
-        F.when(valid, J.as_long(v["volume"])).alias("volume"),
-        F.when(valid, J.as_double(v["bid"])).alias("bid"),
-        F.when(valid, J.as_double(v["ask"])).alias("ask"),
+        "reason",
+        F.when(valid, J.as_string(v["symbol"], t["symbol"])).alias("symbol"),
+        F.when(valid, F.col("_event_time")).alias("event_time"),
+        F.when(valid, J.as_double(v["price"], t["price"])).alias("price"),
+        F.when(valid, J.as_long(v["volume"], t["volume"])).alias("volume"),
+        F.when(valid, J.as_double(v["bid"], t["bid"])).alias("bid"),
+        F.when(valid, J.as_double(v["ask"], t["ask"])).alias("ask"),
     )
 
 
