@@ -315,3 +315,26 @@ c AS (
   UNION ALL SELECT 'summary', (SELECT count(*) FROM s)::BIGINT)
 SELECT * FROM c WHERE row_count > 0
 """
+
+
+def upsert_ticks(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge every valid tick message into the stored raw tick table in one batch.
+
+    The batch form of the stream landing: strict validation, symbols trimmed
+    and upper-cased, and per (symbol, event_time) the highest msg_id wins,
+    replacing price, volume, bid and ask. Rerunning changes nothing.
+    """
+    from ..functions.ticks import normalize_symbol
+    from ..operators import decode as D
+    from ..streaming import landing as L
+
+    use_utc(spark)
+    store = TB.table_path(target or work_dir(spark, "raw"), "stock_raw_data")
+    if not TB.path_exists(spark, store):
+        L.load_raw_store(TB.read_table(spark, base_dir, "landed_ticks"), store)
+    checked = D.validate_ticks(TB.read_table(spark, base_dir, "tick_messages"))
+    valid = checked.where(F.col("valid")).select(
+        "msg_id", normalize_symbol(F.col("symbol")).alias("symbol"), "event_time",
+        "price", "volume", "bid", "ask")
+    L.merge_ticks(spark, valid, store)
+    return L.read_raw_store(spark, store)

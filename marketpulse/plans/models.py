@@ -101,6 +101,20 @@ def _intraday_model(spark, base_dir, as_of=AS_OF, days=30) -> ForestModel:
                       work_dir(spark, "forest"))
 
 
+def daily_anomaly_model(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30,
+                        score_days: int = 7, target: str | None = None) -> DataFrame:
+    """The daily model: forests on the daily summary features (percent change,
+    range percent of open, volume change) of the last ``days`` days, scoring
+    the last ``score_days`` days."""
+    from .features import daily_features
+    use_utc(spark)
+    model = fit_forest(daily_features(spark, base_dir, as_of, days), DAILY, ["date"],
+                       target or work_dir(spark, "daily_forest"))
+    rows = daily_features(spark, base_dir, as_of, score_days)
+    return model.score(rows, ["date"]).select("symbol", "date", "iforest_score", "is_anomaly",
+                                              "anomaly_score")
+
+
 def iforest_fit(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30) -> DataFrame:
     """Fit the intraday forests; one row per symbol with rows, sample size,
     trees and the 95th-percentile score threshold."""

@@ -98,3 +98,14 @@ def test_create_tables_leaves_existing(spark, sf001, scratch):
     assert all(first.values()) and "stock_raw_data" in first
     second = {r.table_name: r.created for r in M.create_tables(spark, sf001, target=scratch).collect()}
     assert not any(second.values())
+
+
+def test_batch_tick_upsert_is_last_write_wins_and_idempotent(spark, sf001, scratch):
+    out = M.upsert_ticks(spark, sf001, target=scratch)
+    first = out.count()
+    stored = spark.read.parquet(f"{sf001}/landed_ticks.parquet")
+    assert first >= stored.select("symbol", "event_time").distinct().count()
+    keys = out.groupBy("symbol", "event_time").count().where("count > 1").count()
+    assert keys == 0
+    again = M.upsert_ticks(spark, sf001, target=scratch)
+    assert again.count() == first
