@@ -51,9 +51,8 @@ def anomaly_model_job(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int
         MT.apply_anomaly_updates(spark, path, flagged)
         counts = s.groupBy("symbol").agg(F.count(F.lit(1)).alias("scored"),
                                          F.count_if("is_anomaly").alias("flagged"))
-        rows = counts.collect()
-    return spark.createDataFrame([tuple(r) for r in rows],
-                                 "symbol string, scored bigint, flagged bigint")
+        counts.write.mode("overwrite").parquet(f"{target}/anomaly_counts")
+    return spark.read.parquet(f"{target}/anomaly_counts")
 
 
 def price_model_job(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30,

@@ -4,15 +4,17 @@ Spark's watermark drops a tick whose window has already been emitted, so the
 bars of a stream depend on where its micro-batches (or a stop and restart)
 fall. This writer keeps the result independent of them:
 
-1. each micro-batch's decoded ticks are upserted by msg_id into a tick store
-   partitioned by event date (a replayed batch or a repeated message changes
-   nothing);
+1. each micro-batch's decoded ticks are appended to a tick store in their
+   own ``epoch=N`` folder, partitioned by event date; a replayed batch
+   rewrites the same folder, and a message delivered twice is counted once
+   because the store is read back deduplicated by msg_id;
 2. the watermark, the largest event time seen minus the delay, is kept per
    epoch in a one-row state folder;
 3. the windows to (re)compute are those the new watermark closes and the
    closed windows that received late ticks in this batch; they are
-   recomputed from the tick store, reading only their dates, and upserted
-   into the bar table by (symbol, window_start).
+   recomputed from the tick store, reading only their dates (and, through
+   the Parquet statistics, only files overlapping their times), and upserted
+   into the bar table by (symbol, window_start), partitioned by hour.
 
 So after any sequence of batches, the bar table holds exactly the windows
 whose end is at or before the watermark, each computed over every tick
@@ -41,7 +43,8 @@ STORE = T.StructType([
     T.StructField("volume", T.LongType()),
     T.StructField("event_date", T.DateType()),
 ])
-BARS_STORED = T.StructType(list(TB.BARS.fields) + [T.StructField("window_date", T.DateType())])
+STORE_READ = T.StructType(list(STORE.fields) + [T.StructField("epoch", T.LongType())])
+BARS_STORED = T.StructType(list(TB.BARS.fields) + [T.StructField("window_hour", T.StringType())])
 MARK = T.StructType([T.StructField("watermark", T.TimestampType())])
 
 
@@ -73,13 +76,14 @@ def exact_bars_writer(root: str, size: str = "1 minute", delay: str = "1 minute"
             latest = ticks.agg(F.max("event_time")).first()[0]
             if latest is None:
                 return
-            W.merge_by_key(spark, ticks, ticks_path, ["msg_id"], "event_date", STORE)
+            ticks.write.mode("overwrite").partitionBy("event_date").parquet(
+                f"{ticks_path}/epoch={epoch_id}")
             mark = latest - lag if prev is None or latest - lag > prev else prev
             window = F.window("event_time", size)
             late = (ticks.withColumn("w", window)
                          .where(F.col("w.end") <= F.lit(mark))
                          .select("symbol", F.col("w.start").alias("window_start")).distinct())
-            store = spark.read.schema(STORE).parquet(ticks_path)
+            store = spark.read.schema(STORE_READ).parquet(ticks_path).drop("epoch")
             # Windows ending in (prev, mark] hold ticks from prev - size on.
             closing = store.where(F.col("event_time") < F.lit(mark))
             if prev is not None:
@@ -96,9 +100,10 @@ def exact_bars_writer(root: str, size: str = "1 minute", delay: str = "1 minute"
                 rows = (store.where(F.col("event_date").isin(dates))
                              .withColumn("window_start", F.window("event_time", size).start)
                              .join(affected, ["symbol", "window_start"], "left_semi")
-                             .drop("window_start"))
-                bars = B.window_stats(rows, size).withColumn("window_date", F.to_date("window_start"))
-                W.merge_by_key(spark, bars, bars_path, ["symbol", "window_start"], "window_date",
+                             .drop("window_start").dropDuplicates(["msg_id"]))
+                bars = B.window_stats(rows, size).withColumn(
+                    "window_hour", F.date_format("window_start", "yyyy-MM-dd'T'HH"))
+                W.merge_by_key(spark, bars, bars_path, ["symbol", "window_start"], "window_hour",
                                BARS_STORED)
             with W.staged(spark, spark.createDataFrame([(mark,)], MARK)) as m:
                 m.write.mode("overwrite").parquet(f"{mark_path}/epoch={epoch_id}")
