@@ -64,14 +64,36 @@ def sliding_price_change(
     Only ticks with a price take part in start and end; windows holding only
     unpriced ticks still appear with NULLs. ``order_cols`` breaks ties in
     event time (for example by arrival order on a stream).
+
+    On a batch frame, when the size is a multiple of the slide, ticks are
+    first reduced to the first and last priced tick of each (symbol, slide
+    bucket); only those bucket rows are copied into the ``size / slide``
+    windows they belong to, so the fan-out never touches the raw ticks.
     """
+    from ..functions.timing import interval_seconds
+
     key = F.when(F.col("price").isNotNull(), F.struct(*[F.col(c) for c in order_cols]))
-    agg = ticks.groupBy(F.window(order_cols[0], size, slide).alias("window"), "symbol").agg(
-        F.min_by("price", key).alias("start_price"),
-        F.max_by("price", key).alias("end_price"),
-    )
-    out = _flatten_window(agg).withColumn(
-        "price_change_pct", N.exact_pct_change(F.col("start_price"), F.col("end_price")))
+    step, span = interval_seconds(slide), interval_seconds(size)
+    if ticks.isStreaming or span % step:
+        agg = ticks.groupBy(F.window(order_cols[0], size, slide).alias("window"), "symbol").agg(
+            F.min_by("price", key).alias("start_price"),
+            F.max_by("price", key).alias("end_price"),
+        )
+        out = _flatten_window(agg)
+    else:
+        buckets = ticks.groupBy(F.window(order_cols[0], slide).start.alias("_b"), "symbol").agg(
+            F.min_by("price", key).alias("_fp"), F.min(key).alias("_fk"),
+            F.max_by("price", key).alias("_lp"), F.max(key).alias("_lk"))
+        n = span // step
+        copies = buckets.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        start = F.timestamp_seconds(F.unix_seconds("_b") - F.col("_k") * F.lit(step))
+        agg = copies.groupBy(start.alias("window_start"), "symbol").agg(
+            F.min_by("_fp", "_fk").alias("start_price"),
+            F.max_by("_lp", "_lk").alias("end_price"),
+        )
+        out = agg.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {span} SECONDS"))
+    out = out.withColumn("price_change_pct",
+                         N.exact_pct_change(F.col("start_price"), F.col("end_price")))
     return out.select("window_start", "window_end", "symbol", "start_price",
                       "end_price", "price_change_pct")
 
