@@ -162,8 +162,6 @@ def normalize_quotes(quotes: DataFrame, keys: dict[str, str] | None = None) -> D
     return out.dropna(subset=["price", "volume", "bid", "ask"])
 
 
-# Column names of a downloaded history bar, by position after the date.
-HISTORY_COLUMNS = ("open", "high", "low", "close", "volume")
 HISTORY_INTERVALS = ("daily", "weekly", "monthly")
 
 

@@ -20,18 +20,6 @@ def latest_per_key(rows: DataFrame, key: list[str], order: list[str]) -> DataFra
     return picked.select(*key, *[F.col(f"r.{c}").alias(c) for c in others])
 
 
-def last_write_wins(stored: DataFrame, updates: DataFrame, key: list[str], order: str) -> DataFrame:
-    """Merge ``updates`` into ``stored``: per key the row with the highest
-    ``order`` wins, replacing every other column (an explicit NULL included).
-
-    Stored rows count as older than any update when their ``order`` is NULL.
-    Replaying the same updates gives the same table.
-    """
-    cols = stored.columns
-    both = stored.select(*cols).unionByName(updates.select(*cols))
-    return latest_per_key(both, key, [order]).select(*cols)
-
-
 def merge_replacing(stored: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``updates`` replace stored rows on ``key``; other stored rows stay."""
     kept = stored.join(updates.select(*key), key, "left_anti")

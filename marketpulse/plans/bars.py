@@ -8,7 +8,6 @@ selected, so the Parquet scan reads just those.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import anomalies as A
 from ..operators import bars as B
@@ -74,10 +73,6 @@ def zscore_anomalies_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return zscore_anomalies(spark, base_dir, size="1 day")
 
 
-def volume_by_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ticks(spark, base_dir).groupBy("symbol").agg(F.sum("volume").alias("volume"))
-
-
 # DuckDB statements of what the queries above return, over the stored tables
 # registered as views under their own names. Times are handled as UTC epoch
 # microseconds; exact percent changes in integer units of 1e-8.

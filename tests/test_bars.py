@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketpulse.operators import bars as B
 from marketpulse.plans import bars as P
