@@ -76,12 +76,11 @@ def as_long(value: Column, t: Column) -> Column:
 def parse_tick_time(text: Column) -> Column:
     """Tick time text read as UTC; NULL for any other form or an impossible date.
 
-    The zone is appended to the text, so the result does not depend on the
-    session time zone.
+    The text is checked against the accepted form, then cast with a zone
+    suffix appended, so the result does not depend on the session time zone.
     """
     normalized = F.concat(F.regexp_replace(text, "T", " "), F.lit("Z"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN),
-                  F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X")))
+    return F.when(text.rlike(TIMESTAMP_PATTERN), normalized.try_cast("timestamp"))
 
 
 def normalize_symbol(symbol: Column) -> Column:

@@ -71,7 +71,7 @@ def exact_bars_writer(root: str, size: str = "1 minute", delay: str = "1 minute"
         spark = batch.sparkSession
         prev = _last_mark(spark, mark_path, epoch_id)
         t = (decoded_ticks(batch).select("msg_id", "symbol", "event_time", "price", "volume")
-             .dropDuplicates(["msg_id"]).withColumn("event_date", F.to_date("event_time")))
+             .withColumn("event_date", F.to_date("event_time")))
         with W.staged(spark, t) as ticks:
             latest = ticks.agg(F.max("event_time")).first()[0]
             if latest is None:

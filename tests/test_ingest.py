@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketpulse.operators import decode as D
 from marketpulse.plans import ingest as I
@@ -87,3 +88,15 @@ def test_published_ticks_parse_back(spark, sf0001, scratch):
         assert msg["timestamp"] == s.event_time.strftime("%Y-%m-%dT%H:%M:%S.%f")
     written = spark.read.text(f"{scratch}/{I.RAW_TOPIC}").count()
     assert written == len(stored)
+
+
+def test_tick_time_is_read_as_utc_whatever_the_session_zone(spark):
+    from marketpulse.functions.ticks import parse_tick_time
+    df = spark.createDataFrame([("2025-03-03T09:08:48.6714",)], "t string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        (micros,) = df.select(F.unix_micros(parse_tick_time(F.col("t")))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert micros == 1740992928671400
