@@ -6,7 +6,9 @@ table with last-write-wins on (symbol, event_time): the highest msg_id
 replaces price, volume, bid and ask, an explicit NULL included. The raw table
 keeps the winning msg_id so a late copy of an older message can never
 overwrite a newer one, which makes the merge independent of batch boundaries
-and safe to replay. Only the event dates a batch touches are rewritten.
+and safe to replay. The raw table is partitioned by event hour and only the
+hours a batch touches are rewritten (normally the current one, plus any hour a
+late tick falls in).
 """
 
 from __future__ import annotations
@@ -31,16 +33,21 @@ RAW_STORE = T.StructType([
     T.StructField("msg_id", T.LongType()),
     T.StructField("seq", T.LongType()),
 ])
-RAW_STORE_PARTITIONED = T.StructType(list(RAW_STORE.fields) + [T.StructField("event_date", T.DateType())])
+RAW_STORE_PARTITIONED = T.StructType(list(RAW_STORE.fields) + [T.StructField("event_hour", T.StringType())])
 TICK_COLUMNS = ["symbol", "event_time", "price", "volume", "bid", "ask"]
 
 
+def event_hour(col: str = "event_time"):
+    """Partition value of the raw table: the UTC hour of the tick."""
+    return F.date_format(col, "yyyy-MM-dd'T'HH")
+
+
 def load_raw_store(landed: DataFrame, path: str) -> None:
     """Write an existing raw tick table (``landed_ticks`` columns) as the raw store."""
     rows = landed.select(*[F.col(c) for c in TICK_COLUMNS], F.lit(None).cast("bigint").alias("msg_id"),
                          "seq")
-    rows.withColumn("event_date", F.to_date("event_time")).write.mode("overwrite") \
-        .partitionBy("event_date").parquet(path)
+    rows.withColumn("event_hour", event_hour()).write.mode("overwrite") \
+        .partitionBy("event_hour").parquet(path)
 
 
 def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
@@ -51,14 +58,13 @@ def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
 def merge_ticks(spark: SparkSession, updates: DataFrame, path: str) -> None:
     """Last-write-wins merge of valid ticks (with msg_id) into the raw store at ``path``."""
     rows = updates.select(*TICK_COLUMNS, "msg_id", F.lit(None).cast("bigint").alias("seq"))
-    dates = [r[0] for r in rows.select(F.to_date("event_time")).distinct().collect()]
-    if not dates:
+    hours = [r[0] for r in rows.select(event_hour()).distinct().collect()]
+    if not hours:
         return
     stored = (spark.read.schema(RAW_STORE_PARTITIONED).parquet(path)
-                   .where(F.col("event_date").isin(dates)).drop("event_date"))
+                   .where(F.col("event_hour").isin(hours)).drop("event_hour"))
     merged = _merge(stored, rows)
-    W.rewrite_partitions(spark, merged.withColumn("event_date", F.to_date("event_time")),
-                         path, "event_date")
+    W.rewrite_partitions(spark, merged.withColumn("event_hour", event_hour()), path, "event_hour")
 
 
 def _merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
