@@ -95,16 +95,32 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, key: list[str]
 
 
 def drop_partitions(spark: SparkSession, path: str, part_col: str, values: list) -> int:
-    """Delete whole partitions ``part_col=value`` of the table at ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dropped = 0
-    for v in values:
-        p = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{part_col}={v}")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p) and fs.delete(p, True):
-            dropped += 1
-    return dropped
+    """Remove whole partitions ``part_col=value`` of the Parquet table at ``path``.
+
+    The table is registered for the statement as an external table over its
+    location, and each partition is overwritten with no rows
+    (``INSERT OVERWRITE ... PARTITION``), so Spark itself replaces the
+    partition's files; dropping the external table afterwards leaves the data.
+    """
+    values = [v for v in values if v is not None]
+    if not values or not path_exists(spark, path):
+        return 0
+    schema = spark.read.parquet(path).schema
+    data = [f for f in schema.fields if f.name != part_col]
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
+    name = f"marketpulse_expire_{uuid.uuid4().hex[:12]}"
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (`{part_col}`) "
+              f"LOCATION '{location}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for v in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{part_col}` = '{v}') "
+                      f"SELECT {empty} FROM range(0)")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return len(values)
 
 
 def partition_values(spark: SparkSession, path: str, part_col: str) -> list[str]:

@@ -37,3 +37,24 @@ def test_anomaly_extracts_with_wide_window(spark, sf001):
     assert len(top) == 10
     scores = [r.anomaly_score for r in top]
     assert scores == sorted(scores, reverse=True)
+
+
+def _plan(df) -> str:
+    import contextlib
+    import io
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
+
+
+def test_time_bound_and_symbol_reach_the_parquet_scan(spark, sf001):
+    plan = _plan(S.series_1d(spark, sf001, symbol="VE"))
+    assert "GreaterThanOrEqual(event_time,2025-03-31 00:00:00" in plan
+    assert "EqualTo(symbol,VE)" in plan
+    assert "ReadSchema: struct<symbol:string,event_time:timestamp,price:double,volume:bigint>" in plan
+
+
+def test_ordered_limit_is_a_top_k_not_a_full_sort(spark, sf001):
+    plan = _plan(S.top_anomalies_market(spark, sf001))
+    assert "TakeOrderedAndProject" in plan
