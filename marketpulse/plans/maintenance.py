@@ -37,8 +37,8 @@ HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 def store_partitioned(rows: DataFrame, path: str, part_col: str, source_col: str) -> None:
     """Write ``rows`` as a table partitioned by the UTC date of ``source_col``."""
-    rows.withColumn(part_col, F.to_date(source_col)).write.mode("overwrite") \
-        .partitionBy(part_col).parquet(path)
+    W.balanced(rows.withColumn(part_col, F.to_date(source_col)), part_col).write \
+        .mode("overwrite").partitionBy(part_col).parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, part_col: str, schema=None) -> DataFrame:
@@ -157,7 +157,8 @@ def daily_rollup_merge(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:
     target = target or work_dir(spark, "summary")
     path = TB.table_path(target, "daily_summary")
     if not TB.path_exists(spark, path):
-        daily_summary(spark, base_dir).write.mode("overwrite").partitionBy("date").parquet(path)
+        W.balanced(daily_summary(spark, base_dir), "date").write.mode("overwrite") \
+            .partitionBy("date").parquet(path)
     yesterday = timing.days_before(as_of, 1)
     rollup = daily_rollup(ticks(spark, base_dir), yesterday)
     merge_daily(spark, path, rollup, yesterday)

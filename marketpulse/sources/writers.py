@@ -27,13 +27,26 @@ from ..session import checkpoint_root
 from .tables import path_exists
 
 
+def balanced(rows: DataFrame, part_col: str) -> DataFrame:
+    """``rows`` arranged for a write partitioned by ``part_col``.
+
+    The rebalance hint lets adaptive execution gather each partition's rows
+    into few tasks, splitting a large partition and merging small ones, so a
+    partitioned write produces a few well-sized files per partition rather
+    than one file per (task, partition).
+    """
+    return rows.hint("rebalance", part_col)
+
+
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
                     part_col: str | None = None) -> None:
     """Append the rows of ``rows`` whose ``key`` is not stored at ``path`` yet
     (partitioned by ``part_col`` when given). Rerunning appends nothing."""
     def write(df: DataFrame, mode: str) -> None:
-        w = df.write.mode(mode)
-        (w.partitionBy(part_col) if part_col else w).parquet(path)
+        if part_col:
+            balanced(df, part_col).write.mode(mode).partitionBy(part_col).parquet(path)
+        else:
+            df.write.mode(mode).parquet(path)
 
     if not path_exists(spark, path):
         write(rows, "errorifexists")
@@ -71,7 +84,7 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col
     :func:`drop_partitions` for removals.
     """
     with staged(spark, rows) as new:
-        (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (balanced(new, part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(part_col).parquet(path))
 
 
@@ -167,5 +180,5 @@ def snapshot(rows: DataFrame, root: str, snapshot_date: dt.date,
     """
     path = f"{root.rstrip('/')}/snapshot_date={snapshot_date.isoformat()}"
     out = rows.withColumn("event_date", F.to_date(time_col))
-    out.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    balanced(out, "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
     return path

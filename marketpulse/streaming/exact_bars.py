@@ -76,8 +76,8 @@ def exact_bars_writer(root: str, size: str = "1 minute", delay: str = "1 minute"
             latest = ticks.agg(F.max("event_time")).first()[0]
             if latest is None:
                 return
-            ticks.write.mode("overwrite").partitionBy("event_date").parquet(
-                f"{ticks_path}/epoch={epoch_id}")
+            W.balanced(ticks, "event_date").write.mode("overwrite").partitionBy("event_date") \
+                .parquet(f"{ticks_path}/epoch={epoch_id}")
             mark = latest - lag if prev is None or latest - lag > prev else prev
             window = F.window("event_time", size)
             late = (ticks.withColumn("w", window)

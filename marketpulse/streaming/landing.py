@@ -46,8 +46,8 @@ def load_raw_store(landed: DataFrame, path: str) -> None:
     """Write an existing raw tick table (``landed_ticks`` columns) as the raw store."""
     rows = landed.select(*[F.col(c) for c in TICK_COLUMNS], F.lit(None).cast("bigint").alias("msg_id"),
                          "seq")
-    rows.withColumn("event_hour", event_hour()).write.mode("overwrite") \
-        .partitionBy("event_hour").parquet(path)
+    W.balanced(rows.withColumn("event_hour", event_hour()), "event_hour").write \
+        .mode("overwrite").partitionBy("event_hour").parquet(path)
 
 
 def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
