@@ -144,3 +144,24 @@ def test_latest_start_skips_messages_already_landed(spark, scratch):
          .option("path", out).option("checkpointLocation", out + "_ck").trigger(**ONCE).start())
     run(q)
     assert not os.path.exists(out) or spark.read.schema(TICK_MESSAGES).parquet(out).count() == 0
+
+
+def test_stream_alerts_count_each_message_once_across_batches(spark, scratch):
+    from marketpulse.streaming import alerts as SA
+    feed, state, ck = f"{scratch}/feed", f"{scratch}/state", f"{scratch}/ck"
+    # Made-up alert preferences for the test.
+    prefs = spark.createDataFrame([(1, 7, " a ", "100.5", "99"), (2, 8, "A", "abc", "98.5")],
+                                  "id bigint, user_id bigint, symbol string, "
+                                  "alert_price_above string, alert_price_below string")
+    first = [msg(1, T0, 101.0), msg(2, T0 + dt.timedelta(seconds=1), 98.0),
+             msg(3, T0 + dt.timedelta(seconds=2), 100.5)]
+    second = [msg(4, T0 - dt.timedelta(seconds=5), 102.0), first[0]]
+    for part in (first, second):
+        land(spark, feed, part)
+        run(SA.start_alerts(tick_stream(spark, "earliest", folder=feed), prefs, state, ck, ONCE))
+    got = {(r.preference_id, r.side): r for r in SA.read_alerts(spark, state).collect()}
+    assert set(got) == {(1, "above"), (1, "below"), (2, "below")}
+    assert got[(1, "above")].crossing_ticks == 2
+    assert got[(1, "above")].first_event_time == T0 - dt.timedelta(seconds=5)
+    assert got[(1, "above")].first_price == 102.0
+    assert (got[(1, "below")].crossing_ticks, got[(2, "below")].crossing_ticks) == (1, 1)
