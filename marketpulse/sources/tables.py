@@ -195,14 +195,13 @@ def create_tables(spark: SparkSession, root: str,
         created = False
         if not path_exists(spark, path):
             empty = spark.createDataFrame([], schema)
-            writer = empty.write.mode("errorifexists")
-            if part is not None and part not in schema.fieldNames():
-                # Date partitions derived from the table's time column.
-                empty = empty.withColumn(part, F.lit(None).cast("date"))
-                writer = empty.write.mode("errorifexists").partitionBy(part)
-            elif part is not None:
-                writer = empty.write.mode("errorifexists").partitionBy(part)
-            writer.parquet(path)
+            if part is None:
+                empty.write.mode("errorifexists").parquet(path)
+            else:
+                if part not in schema.fieldNames():
+                    # A date partition derived from the table's time column.
+                    empty = empty.withColumn(part, F.lit(None).cast("date"))
+                empty.write.mode("errorifexists").partitionBy(part).parquet(path)
             created = True
         rows.append((name, path, ",".join(key), part, created))
     return spark.createDataFrame(
