@@ -2,8 +2,8 @@
 
 Tables live as Parquet below a base folder, one ``{name}.parquet`` file or
 folder per table, or in the Spark catalog. Readers never infer a schema from
-data the jobs produce; the declared schemas below are the contract between the
-ingest, batch and serving sides.
+data the jobs produce; the declared schemas below are what the
+ingest, batch and serving sides agree on.
 """
 
 from __future__ import annotations
