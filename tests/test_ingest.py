@@ -100,3 +100,12 @@ def test_tick_time_is_read_as_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert micros == 1740992928671400
+
+
+def test_quarantine_holds_every_reject_with_its_payload(spark, odd):
+    checked = I.validate_ticks(spark, odd)
+    rejects = {r.msg_id: r.reason for r in checked.where(~F.col("valid")).collect()}
+    held = {r.msg_id: r for r in I.quarantine(spark, odd).collect()}
+    assert rejects and held.keys() == rejects.keys()
+    assert all(held[i].reason == rejects[i] for i in rejects)
+    assert all(held[i].payload is not None for i in rejects if rejects[i] != "not_json")
