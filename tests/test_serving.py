@@ -58,3 +58,13 @@ def test_time_bound_and_symbol_reach_the_parquet_scan(spark, sf001):
 def test_ordered_limit_is_a_top_k_not_a_full_sort(spark, sf001):
     plan = _plan(S.top_anomalies_market(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_two_place_labels_round_half_away_on_the_decimal_value(spark):
+    from pyspark.sql import functions as F
+
+    from marketpulse.functions.numbers import two_places_text
+    df = spark.createDataFrame([(12.3,), (24.605,), (1.005,), (1234567.891,), (-2.345,), (None,)],
+                               "x double")
+    out = [r[0] for r in df.select(two_places_text(F.col("x"))).collect()]
+    assert out == ["12.30", "24.61", "1.01", "1234567.89", "-2.35", None]
