@@ -71,3 +71,10 @@ def test_period_bars_start_monday_and_first_of_month(spark):
     m = out[("month", dt.date(2025, 3, 1))]
     assert (m.open_price, m.close_price, m.volume) == (13.0, 21.0, 600)
     assert ("week", dt.date(2025, 3, 10)) in out
+
+
+def test_hourly_means_count_each_bar_once(spark):
+    rows = [("A", t("09:30:%02d" % i), 100.0, 10) for i in range(9)] + [("A", t("09:45:00"), 110.0, 10)]
+    bars = B.window_stats(_ticks(spark, rows))
+    (r,) = B.hourly_means(bars).collect()
+    assert r.price == pytest.approx(105.0) and r.timestamp == t("09:00")
