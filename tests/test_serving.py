@@ -68,3 +68,16 @@ def test_two_place_labels_round_half_away_on_the_decimal_value(spark):
                                "x double")
     out = [r[0] for r in df.select(two_places_text(F.col("x"))).collect()]
     assert out == ["12.30", "24.61", "1.01", "1234567.89", "-2.35", None]
+
+
+def test_overview_keeps_only_symbols_on_the_latest_date(spark, scratch):
+    import datetime as dt
+    fetched = dt.datetime(2025, 1, 3)
+    rows = [("A", "daily", dt.date(2025, 1, 1), 10.0, 11.0, 9.0, 10.5, 100, fetched),
+            ("A", "daily", dt.date(2025, 1, 2), 10.0, 11.0, 9.0, 9.0, 100, fetched),
+            ("B", "daily", dt.date(2025, 1, 1), 20.0, 21.0, 19.0, 20.0, 100, fetched)]
+    spark.createDataFrame(rows, "symbol string, interval string, bar_date date, open double, "
+                                "high double, low double, close double, volume bigint, "
+                                "fetched_at timestamp").write.parquet(f"{scratch}/vendor_history.parquet")
+    out = S.market_overview(spark, scratch).collect()
+    assert [(r.symbol, r.price, r.price_change_pct) for r in out] == [("A", 9.0, -10.0)]
