@@ -78,3 +78,13 @@ def test_hourly_means_count_each_bar_once(spark):
     bars = B.window_stats(_ticks(spark, rows))
     (r,) = B.hourly_means(bars).collect()
     assert r.price == pytest.approx(105.0) and r.timestamp == t("09:00")
+
+
+def test_zscore_smallest_window_and_no_spread(spark):
+    from marketpulse.operators import anomalies as A
+    four = [("A", t("09:30:%02d" % i), 100.0, 1) for i in range(4)] + [("A", t("09:30:30"), 110.0, 1)]
+    five = [("B", t("09:30:%02d" % i), 100.0, 1) for i in range(5)] + [("B", t("09:30:30"), 110.0, 1)]
+    flat = [("C", t("09:30:%02d" % i), 50.0, 1) for i in range(5)] + [("D", t("09:30:00"), 7.0, 1)]
+    out = A.zscore_anomalies(_ticks(spark, four + five + flat)).collect()
+    assert [(r.symbol, round(r.price_z_score, 6)) for r in out] == [("B", 2.041241)]
+    assert out[0].anomaly_type == "Price spike"
