@@ -2,12 +2,30 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketpulse.llm import quality
+from marketpulse.llm import exact_dedup, packing, quality
 from marketpulse.llm.tables import documents
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizer file; the folder defaults to the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
 def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality.quality_report(documents(spark, base_dir))
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the copy of it that stays."""
+    return exact_dedup.copy_report(documents(spark, base_dir))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every piece of every document with its place in a sequence of 1024 tokens."""
+    return packing.pack(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"), end_id=2)
