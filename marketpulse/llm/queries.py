@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketpulse.llm import exact_dedup, packing, quality
+from marketpulse.llm import byte_bpe, exact_dedup, packing, quality, token_counts, token_files
 from marketpulse.llm.tables import documents
+from marketpulse.session import work_dir
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,3 +31,24 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 1024 tokens."""
     return packing.pack(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+
+
+def token_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the ids of all documents to a token store and gives each document's digest as read back."""
+    path = work_dir(spark, "token-store")
+    ids = token_files.token_ids(documents(spark, base_dir), tokenizer_file("word_bpe_49k.json"), end_id=1)
+    token_files.write_tokens(ids, path)
+    return token_files.token_digests(token_files.read_tokens(spark, path))
+
+
+def byte_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encodes every document with the byte-level vocabulary, decodes the ids, and digests both."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_bpe.round_trip_digests(byte_bpe.decode(byte_bpe.encode(documents(spark, base_dir), ranks), ranks))
+
+
+def document_tokens(spark: SparkSession, base_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        counts = token_counts.count_tokens(documents(spark, base_dir), f.read())
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
