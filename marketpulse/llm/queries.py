@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import byte_bpe, exact_dedup, packing, quality, token_counts, token_files
+from marketpulse.llm import byte_bpe, exact_dedup, near_copies, packing, quality, token_counts, token_files
 from marketpulse.llm.tables import documents
 from marketpulse.session import work_dir
 
@@ -52,3 +52,8 @@ def document_tokens(spark: SparkSession, base_dir: str, limit: int = 4096) -> Da
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         counts = token_counts.count_tokens(documents(spark, base_dir), f.read())
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
+    return near_copies.near_copies(documents(spark, base_dir), words=3, percent=90)
