@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from marketpulse.llm.encoding import SPACED_CHUNKS, ChunkEncoder, text_slices
+from marketpulse.llm.encoding import library_encoder, text_slices
 from marketpulse.session import ship_package
 
 #: The split pattern published with the rank files.
@@ -59,9 +59,7 @@ def tokenizer_of(ranks: list[bytes]) -> str:
 
 def _encoded(tokenizer_json: str, sizes: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        encoder = ChunkEncoder(
-            lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), SPACED_CHUNKS)
+        encoder = library_encoder(tokenizer_json, spaced=True)
         for batch in batches:
             for first, texts in text_slices(batch.column("text").to_pylist(), 500_000):
                 ids, counts = encoder.encode(texts)

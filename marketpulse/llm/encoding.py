@@ -2,28 +2,40 @@
 
 A byte-pair tokenizer splits a text by a pattern before it merges, and no match
 of the patterns used here holds a white-space character after another
-character. Cutting a text before each run of white space therefore changes no
-id, and the same chunks return so often that one lookup replaces most of the
-library's work.
+character, or anything after a run of letters. Cutting a text there therefore
+changes no id, and the same chunks return so often that one lookup replaces
+most of the library's work.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+from tokenizers import Tokenizer
 
 #: Unicode's White_Space characters, which tokenizer patterns write as ``\s``.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 
-#: A run of white space and what follows it, up to the next white space.
-SPACED_CHUNKS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+_ANY_LETTER = r"[^\W\d_]"
+#: Latin letters that stay letters when a tokenizer normalises or lower-cases them, which U+0130 does not.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-\u012f\u0131-\u024f]"
 
-#: The same without the white space, for tokenizers that drop it.
-BARE_CHUNKS = re.compile(f"[^{WHITE_SPACE}]+")
+
+def _unit(letter: str) -> str:
+    """Letters, where an ASCII character or the end follows; else everything up to the next white space."""
+    return f"(?:{letter}++(?![^\x00-\x7F])|[^{WHITE_SPACE}]+)"
+
+
+#: White space with the characters behind it, for tokenizers that take a text as it is.
+SPACED_CHUNKS = re.compile(f"[{WHITE_SPACE}]*+{_unit(_ANY_LETTER)}|[{WHITE_SPACE}]+")
+
+#: The characters between white space, for tokenizers that normalise a text and drop its white space.
+BARE_CHUNKS = re.compile(_unit(_PLAIN_LETTER))
 
 
 class ChunkEncoder:
@@ -34,7 +46,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]],
-                 chunks: re.Pattern, most_chunks: int = 300_000):
+                 chunks: re.Pattern, most_chunks: int = 700_000):
         self._encode_chunks, self._split, self._most = encode_chunks, chunks.findall, most_chunks
         self._clear()
 
@@ -65,10 +77,27 @@ class ChunkEncoder:
         return ids, at[bounds[1:]] - at[bounds[:-1]]
 
 
-def library_encoder(tokenizer, chunks: re.Pattern) -> ChunkEncoder:
-    """A chunk encoder over a tokenizer of the ``tokenizers`` library, without added special tokens."""
+@functools.lru_cache(maxsize=1)
+def library_encoder(tokenizer_json: str, spaced: bool) -> ChunkEncoder:
+    """A chunk encoder over a tokenizer of the ``tokenizers`` library, without added special tokens.
+
+    ``spaced`` says that white space belongs to the tokens; otherwise the
+    tokenizer drops it and ignores case. Tasks in the same Python process share
+    one encoder and what it has seen.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-    return ChunkEncoder(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), chunks)
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    model = tokenizer.model
+
+    def encode_chunks(new: list[str]) -> list[Sequence[int]]:
+        # ASCII letters, also behind a space, are one piece and need no splitting or normalising.
+        plain = [c.removeprefix(" ") if spaced else c for c in new]
+        whole = [w.isascii() and w.isalpha() for w in plain]
+        rest = iter(tokenizer.encode_batch_fast([c for c, one in zip(new, whole) if not one], add_special_tokens=False))
+        return [[t.id for t in model.tokenize(c.replace(" ", "\u0120") if spaced else c.lower())] if one else next(rest).ids
+                for c, one in zip(new, whole)]
+
+    return ChunkEncoder(encode_chunks, SPACED_CHUNKS if spaced else BARE_CHUNKS)
 
 
 def text_slices(texts: Sequence[str | None], most_chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:

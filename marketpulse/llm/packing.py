@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from marketpulse.llm.encoding import SPACED_CHUNKS, library_encoder, text_slices
+from marketpulse.llm.encoding import library_encoder, text_slices
 from marketpulse.llm.tables import staged
 from marketpulse.session import ship_package
 
@@ -88,7 +87,7 @@ def pieces_of(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, i
 
 def _first_round(tokenizer_json: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(Tokenizer.from_str(tokenizer_json), SPACED_CHUNKS)
+        encoder = library_encoder(tokenizer_json, spaced=True)
         next_id, rows = TaskContext.get().partitionId() << 40, []
 
         def flush() -> pa.RecordBatch:

@@ -11,8 +11,6 @@ Blocks come in ascending doc_id order: by part, then by block.
 
 from __future__ import annotations
 
-import heapq
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +18,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from marketpulse.llm.encoding import BARE_CHUNKS, library_encoder, text_slices
+from marketpulse.llm.encoding import library_encoder, text_slices
 from marketpulse.llm.tables import staged
 from marketpulse.session import ship_package
 
@@ -120,7 +117,7 @@ def decode_ids(bits: bytes, checkpoints: bytes, count: int, table: np.ndarray) -
 
 def _ids_of_texts(tokenizer_json: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(Tokenizer.from_str(tokenizer_json), BARE_CHUNKS)
+        encoder = library_encoder(tokenizer_json, spaced=False)
         for batch in batches:
             for first, texts in text_slices(batch.column("text").to_pylist()):
                 ids, counts = encoder.encode(texts)

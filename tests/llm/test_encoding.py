@@ -3,7 +3,7 @@
 import os
 import random
 
-from marketpulse.llm.encoding import BARE_CHUNKS, SPACED_CHUNKS, library_encoder
+from marketpulse.llm.encoding import library_encoder
 from tokenizers import Tokenizer
 
 
@@ -12,9 +12,9 @@ def test_chunks_give_the_ids_of_whole_texts(texts, tokenizer_dir):
     parts = ["a", "The", "'s", "12", "é", "e\u0301", "Σ", "İ", "漢", "🙂", "!", "<|endoftext|>", " ", "  ", "\n", "\t", "\x1c", "\x1f",
              "\x85", "\u00a0", "\u3000", "\u200b", "\u0000", "...", "_"]
     made = [t or "" for t in texts] + ["".join(rng.choices(parts, k=rng.randrange(1, 12))) for _ in range(4000)]
-    for name, chunks in (("byte_bpe_50k.json", SPACED_CHUNKS), ("word_bpe_49k.json", BARE_CHUNKS)):
+    for name, spaced in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
-        ids, counts = library_encoder(tokenizer, chunks).encode(made)
+        ids, counts = library_encoder(tokenizer.to_str(), spaced).encode(made)
         at = 0
         for text, n in zip(made, counts):
             assert ids[at:at + n].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
