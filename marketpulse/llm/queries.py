@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import byte_bpe, exact_dedup, near_copies, packing, quality, token_counts, token_files
+from marketpulse.llm import (byte_bpe, chat, exact_dedup, language, line_dedup, near_copies, packing, quality,
+                             token_counts, token_files)
 from marketpulse.llm.tables import documents
 from marketpulse.session import work_dir
 
@@ -57,3 +58,21 @@ def document_tokens(spark: SparkSession, base_dir: str, limit: int = 4096) -> Da
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles have a Jaccard similarity of 0.9 or more."""
     return near_copies.near_copies(documents(spark, base_dir), words=3, percent=90)
+
+
+def repaired_chats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every recorded turn with its repaired role and its piece of the rendered conversation."""
+    return chat.repaired_turns(spark.read.parquet(f"{base_dir}/conversations.parquet"))
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier line."""
+    return line_dedup.without_repeated_lines(documents(spark, base_dir))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the held-out third."""
+    docs = documents(spark, base_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.fit_on(docs.filter(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
