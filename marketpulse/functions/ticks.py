@@ -32,6 +32,20 @@ def object_or_null(text: Column, parsed: Column) -> Column:
     return F.when(text.rlike(r"^\s*\{") & parsed.isNotNull(), parsed)
 
 
+def parse_as_element(text: Column) -> Column:
+    """The text parsed as what an array holds; see :func:`only_element`."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def only_element(parsed: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else, else NULL.
+
+    The parser stops behind the first value of a text. As the only element of
+    an array, a value with anything behind it is a syntax error or not alone.
+    """
+    return F.when(F.variant_get(parsed, "$[1]", "variant").isNull(), F.variant_get(parsed, "$[0]", "variant"))
+
+
 def field(obj: Column, key: str) -> Column:
     """VARIANT value of ``key``: SQL NULL when absent, a JSON null when null."""
     return F.variant_get(obj, f"$.{key}", "variant")

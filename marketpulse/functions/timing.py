@@ -2,6 +2,8 @@
 
 Jobs take an ``as_of`` instant in place of "now", so a rerun for a past date
 gives the same answer. Lookback bounds are inclusive and have no upper bound.
+Instants carry the UTC zone, because Spark reads a literal without a zone in
+the local time of the machine that defines the query.
 """
 
 from __future__ import annotations
@@ -13,13 +15,11 @@ _UNITS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
 
 def as_instant(value) -> dt.datetime:
-    """``value`` (text or datetime) as a naive UTC datetime."""
+    """``value`` (text, date or datetime) as a datetime in UTC; one without a zone is taken as UTC."""
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+        return value.astimezone(dt.timezone.utc) if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
     if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
+        return dt.datetime(value.year, value.month, value.day, tzinfo=dt.timezone.utc)
     return as_instant(dt.datetime.fromisoformat(str(value)))
 
 
@@ -48,6 +48,6 @@ def window_ceil(instant: dt.datetime, size: str) -> dt.datetime:
     or after this value, so the bound can be pushed to the tick scan.
     """
     step = interval_seconds(size) * 1_000_000
-    epoch = dt.datetime(1970, 1, 1)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     us = (instant - epoch) // dt.timedelta(microseconds=1)
     return epoch + dt.timedelta(microseconds=-(-us // step) * step)

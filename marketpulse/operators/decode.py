@@ -32,7 +32,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
     (the text, the parse, a value's type) is then computed once per message.
     """
     df = messages.withColumn("_text", J.payload_text(F.col("payload")))
-    df = df.withColumn("_parsed", F.try_parse_json(F.col("_text")))
+    df = df.withColumn("_array", J.parse_as_element(F.col("_text")))
+    df = df.withColumn("_parsed", J.only_element(F.col("_array")))
     df = df.withColumn("_obj", J.object_or_null(F.col("_text"), F.col("_parsed")))
     df = df.withColumns({f"_v_{k}": J.field(F.col("_obj"), k) for k in J.TICK_KEYS})
     return df.withColumns({f"_t_{k}": J.json_type(F.col(f"_v_{k}")) for k in J.TICK_KEYS})

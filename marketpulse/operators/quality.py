@@ -21,7 +21,9 @@ _PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price", "price
 
 
 def _rounded(c: Column) -> Column:
-    return F.round(c.cast("decimal(38,12)"), 2)
+    # Far beyond the stored magnitude all values are alike; the bound keeps them within the decimal.
+    bounded = F.greatest(F.least(c, F.lit(1e12)), F.lit(-1e12))
+    return F.when(c.isNotNull(), F.round(bounded.cast("decimal(38,12)"), 2))
 
 
 def conform_summary(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -138,7 +138,7 @@ def apply_anomaly_updates(spark: SparkSession, path: str, updates: DataFrame) ->
 
 def daily_rollup(ticks_df: DataFrame, day: dt.date) -> DataFrame:
     """OHLCV bars of ``day`` from priced raw ticks."""
-    start = dt.datetime(day.year, day.month, day.day)
+    start = timing.as_instant(day)
     t = ticks_df.where((F.col("event_time") >= F.lit(start))
                        & (F.col("event_time") < F.lit(start + dt.timedelta(days=1)))
                        & F.col("price").isNotNull())

@@ -7,9 +7,10 @@ minimum of (event_time, msg_id). The state after batch N is written to its
 own ``epoch=N`` folder, built from the latest earlier epoch, so replaying a
 batch rewrites the same folder and never counts twice.
 
-Copies of a message share its arrival time, so duplicates are removed with
-``dropDuplicatesWithinWatermark`` on msg_id under an arrival-time watermark,
-which bounds the deduplication state.
+Counts must not include a message twice. Each batch drops its own copies and
+those whose msg_id an earlier batch has logged. The log is partitioned by batch
+and by range of msg_id, so a batch reads only the ranges it holds itself, and a
+message counts however late it arrives.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from ..functions.ticks import normalize_symbol
 from ..operators import alerts as AL
 from ..operators import decode as D
 from ..sources import writers as W
+from .sinks import msg_block
 
 STATE = T.StructType([
     T.StructField("preference_id", T.LongType()),
@@ -35,13 +37,13 @@ STATE = T.StructType([
 ])
 
 
-def alert_ticks(messages: DataFrame, dedup_delay: str = "10 minutes") -> DataFrame:
-    """Decoded, deduplicated ticks with normalised symbols and a price."""
-    m = messages
-    if m.isStreaming:
-        m = m.withWatermark("arrival_time", dedup_delay).dropDuplicatesWithinWatermark(["msg_id"])
-    else:
-        m = m.dropDuplicates(["msg_id"])
+ID_LOG = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("epoch", T.LongType()),
+                       T.StructField("msg_block", T.LongType())])
+
+
+def alert_ticks(messages: DataFrame) -> DataFrame:
+    """Decoded ticks with normalised symbols and a price; a stream's copies are dropped batch by batch."""
+    m = messages if messages.isStreaming else messages.dropDuplicates(["msg_id"])
     t = D.decode_ticks(m).select("msg_id", normalize_symbol(F.col("symbol")).alias("symbol"),
                                  "event_time", "price")
     return t.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull()
@@ -73,6 +75,20 @@ def combine(state: DataFrame, part: DataFrame) -> DataFrame:
                     F.col("crossing_ticks").cast("bigint"))
 
 
+def unseen(batch: DataFrame, log: str, epoch_id: int) -> DataFrame:
+    """The batch's ticks that no earlier batch has logged, each once; logs the batch's ids."""
+    spark = batch.sparkSession
+    batch = batch.dropDuplicates(["msg_id"])
+    ids = batch.select("msg_id", msg_block().alias("msg_block"))
+    earlier = None
+    if W.path_exists(spark, log):
+        blocks = [r[0] for r in ids.select("msg_block").distinct().collect()]
+        earlier = spark.read.schema(ID_LOG).parquet(log).where(
+            (F.col("epoch") < epoch_id) & F.col("msg_block").isin(blocks)).select("msg_id")
+    ids.write.mode("overwrite").partitionBy("msg_block").parquet(f"{log}/epoch={epoch_id}")
+    return batch if earlier is None else batch.join(earlier, "msg_id", "left_anti")
+
+
 def alert_batch_writer(prefs: DataFrame, path: str):
     """A ``foreachBatch`` function folding each batch of ticks into the alert state."""
 
@@ -80,7 +96,7 @@ def alert_batch_writer(prefs: DataFrame, path: str):
         if batch.isEmpty():
             return
         spark = batch.sparkSession
-        part = batch_alerts(prefs, batch)
+        part = batch_alerts(prefs, unseen(batch, f"{path.rstrip('/')}-ids", epoch_id))
         state = combine(latest_state(spark, path, before=epoch_id), part)
         with W.staged(spark, state) as s:
             s.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")

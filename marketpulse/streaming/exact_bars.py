@@ -89,7 +89,7 @@ def exact_bars_writer(root: str, size: str = "1 minute", delay: str = "1 minute"
             if prev is not None:
                 lo = prev - step
                 closing = closing.where((F.col("event_time") >= F.lit(lo))
-                                        & (F.col("event_date") >= F.lit(lo.date())))
+                                        & (F.col("event_date") >= F.to_date(F.lit(lo))))
             closing = closing.withColumn("w", window).where(F.col("w.end") <= F.lit(mark))
             if prev is not None:
                 closing = closing.where(F.col("w.end") > F.lit(prev))
