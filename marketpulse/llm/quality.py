@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpulse.llm.tables import staged
+
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 20
@@ -122,8 +124,13 @@ def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows whose text passes, with their own columns."""
-    return judged(docs, text).filter("kept").select("row.*")
+    """The rows whose text passes, with their own columns.
+
+    The verdicts are written before the filter reads them. Spark would otherwise
+    move the filter below the projections and compute each measure again for
+    every use of it.
+    """
+    return staged(judged(docs, text).select("row", "kept"), "verdicts").filter("kept").select("row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
