@@ -7,12 +7,17 @@ put in order of rarity: two similar sets must share one of their first words,
 so only lines that meet under such a word are compared, and of those only pairs
 whose sizes and whose places of the shared word still allow the similarity.
 
-Words are compared by 64-bit hashes. Lines without words stay.
+One earlier line is enough for a line to go. So each line is first compared with
+the earliest line under its words, which settles most of a large group of near
+copies, and only the lines left are compared with every other earlier one.
+
+Words are compared by 64-bit hashes, sets by 128-bit hashes until they are
+compared in full. Lines without words stay.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.tables import staged
@@ -20,57 +25,92 @@ from marketpulse.llm.tables import staged
 #: Jaccard similarity in percent at which a later line goes.
 PERCENT = 80
 SPACE = "[\\x20\\x09-\\x0D]+"
+#: Slots in which words are counted for their order. Words that share a slot count as equally rare.
+SLOTS = 1 << 17
+
+
+def _hashes(text: str) -> Column:
+    """The hashes of a line's distinct words."""
+    words = F.filter(F.split(text, SPACE), lambda w: w != "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def line_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, line (its place in the text), and the hashes of its distinct words in ascending order."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    words = F.filter(F.split("text", SPACE), lambda w: w != "")
-    return lines.select("doc_id", "line", F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))).alias("words")).filter(
-        F.size("words") > 0)
+    """doc_id, line (its place in the text), text and key (a hash of its set of words) of every line with words."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(
+        F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    return lines.withColumn("words", F.sort_array(_hashes("text"))).select(
+        "doc_id", "line", "text", F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b")).alias("key"))
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(word, F.lit(SLOTS)).cast("int")
+
+
+def word_counts(sets: DataFrame) -> bytes:
+    """For each slot, the logarithm of how often its words occur, as one byte.
+
+    At most one row per slot reaches the driver, whatever the size of the corpus.
+    """
+    words = sets.select(F.explode(_hashes("text")).alias("word"))
+    counts = words.groupBy(_slot(F.col("word")).alias("slot")).agg(F.least(F.lit(255), F.round(6 * F.log2(F.count("*")))).cast("int").alias("n"))
+    table = bytearray(SLOTS)
+    for row in counts.collect():
+        table[row.slot] = row.n
+    return bytes(table)
 
 
-def _needed(size: str) -> Column:
+def _needed(size: Column) -> Column:
     """Words that a set of this size shares with every similar set."""
-    return F.ceil(F.col(size) * PERCENT / 100 - F.lit(1e-9)).cast("int")
+    return F.ceil(size * PERCENT / 100 - F.lit(1e-9)).cast("int")
 
 
-def _prefixes(sets: DataFrame) -> DataFrame:
+def _prefixes(sets: DataFrame, counts: bytes) -> DataFrame:
     """The rarest words of each set under which a similar set can meet it, with their places."""
-    words = sets.filter("n >= 4").select("id", "n", F.explode("words").alias("word"))  # smaller sets match equal ones only
-    counts = words.groupBy("word").agg(F.count("*").alias("df"))
-    # Words of one line alone come first in its order and meet nothing.
-    common = words.join(counts.filter("df > 1"), "word")
-    own = Window.partitionBy("id")
-    placed = common.select("id", "n", "word", F.row_number().over(own.orderBy("df", "word")).alias("k"), F.count("*").over(own).alias("shared"))
-    place = F.col("k") + F.col("n") - F.col("shared")
-    return placed.filter(place <= F.col("n") - _needed("n") + 1).select("id", "n", "word", place.alias("place"))
-
-
-def similar_pairs(sets: DataFrame) -> DataFrame:
-    """id and earlier: similar sets, the one with the smaller id as the earlier one."""
-    prefixes = staged(_prefixes(sets), "prefixes")
-    other = prefixes.select(F.col("id").alias("earlier"), F.col("n").alias("m"), "word", F.col("place").alias("at"))
-    overlap = F.ceil((F.col("n") + F.col("m")) * PERCENT / (100 + PERCENT) - F.lit(1e-9))
-    left = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("at")) + 1
-    pairs = prefixes.join(other, "word").filter(
-        (F.col("earlier") < F.col("id")) & (F.least("n", "m") >= F.greatest("n", "m") * PERCENT / 100) & (left >= overlap)
-    ).select("id", "earlier").distinct()
-    texts = sets.select("id", "words")
-    found = pairs.join(texts, "id").join(texts.select(F.col("id").alias("earlier"), F.col("words").alias("others")), "earlier")
-    both = F.size(F.array_intersect("words", "others"))
-    return found.filter(100 * both >= PERCENT * (F.size("words") + F.size("others") - both)).select("id", "earlier")
+    table, n = F.lit(counts), F.size("words")
+    rarest = F.sort_array(F.transform(_hashes("text"), lambda w: F.struct(F.substring(table, _slot(w) + 1, F.lit(1)).alias("count"), w.alias("word"))))
+    return sets.select("id", rarest.alias("words")).select(
+        "id", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), n - _needed(n) + 1)).alias("place", "word")).filter(
+        "n >= 4").select("id", "n", "place", "word.word")  # smaller sets match equal ones only
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """id of the sets that are similar to an earlier one; ``pairs`` has id, n, place and the same of the earlier set as e."""
+    n, m = F.col("n"), F.col("e.n")
+    overlap = F.ceil((n + m) * PERCENT / (100 + PERCENT) - F.lit(1e-9))
+    left = F.least(n - F.col("place"), m - F.col("e.place"))
+    possible = staged(pairs.filter(
+        (F.col("e.id") < F.col("id")) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (left >= overlap)
+    ).select("id", F.col("e.id").alias("earlier")).distinct(), "pairs")
+    texts = sets.select("id", "text")
+    found = possible.join(texts, "id").join(texts.select(F.col("id").alias("earlier"), F.col("text").alias("other")), "earlier")
+    both = found.select("id", _hashes("text").alias("a"), _hashes("other").alias("b")).select(
+        "id", (F.size("a") + F.size("b")).alias("total"), F.size(F.array_intersect("a", "b")).alias("shared"))
+    return both.filter(100 * F.col("shared") >= PERCENT * (F.col("total") - F.col("shared"))).select("id").distinct()
+
+
+def late_sets(sets: DataFrame) -> DataFrame:
+    """id of every set that is similar to one with a smaller id. Needs id and text, one row per set."""
+    prefixes = staged(_prefixes(sets, word_counts(sets)), "prefixes")
+    entry = F.struct("id", "n", "place")
+    heads = staged(prefixes.groupBy("word").agg(F.min(entry).alias("e"), F.count("*").alias("df")).filter("df > 1").drop("df"), "heads")
+    lists = staged(prefixes.join(heads, "word"), "lists")
+    settled = staged(_similar(lists, sets), "settled")
+    rest = lists.drop("e").join(settled, "id", "left_anti")
+    return settled.unionByName(_similar(rest.join(lists.select("word", entry.alias("e")), "word"), sets))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line of every line that an earlier line makes superfluous."""
-    lines = staged(line_sets(docs.filter("doc_id is not null")), "lines")
-    firsts = lines.groupBy("words").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    sets = staged(firsts.select(F.struct("first.doc_id", "first.line").alias("id"), F.size("words").alias("n"), "words"), "sets")
-    late = similar_pairs(sets).select("id").distinct()
-    late = sets.select("id", "words").join(late, "id", "left_semi").select("words")
-    copies = lines.join(firsts, "words").filter(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
-    return copies.unionByName(lines.join(late, "words", "left_semi").select("doc_id", "line")).distinct()
+    lines = line_sets(docs.filter("doc_id is not null"))
+    first = F.min(F.struct("doc_id", "line", "text")).alias("first")
+    sets = staged(lines.groupBy("key").agg(first).select(
+        "key", F.struct("first.doc_id", "first.line").alias("id"), "first.text"), "sets")
+    late = late_sets(sets).withColumn("late", F.lit(True))
+    # Of a set's lines the first stays, or none where an earlier set is similar.
+    verdicts = sets.select("key", "id").join(late, "id", "left")
+    return lines.select("doc_id", "line", "key").join(verdicts, "key").filter(
+        F.col("late") | (F.struct("doc_id", "line") != F.col("id"))).select("doc_id", "line").distinct()
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
