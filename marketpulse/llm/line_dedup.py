@@ -3,9 +3,9 @@
 A line is the set of its words. A line goes when an earlier line, by doc_id and
 then by place in the text, has a Jaccard similarity of 0.8 or more with it.
 Equal sets are settled by grouping. For the others the words of each set are
-put in order of rarity: two similar sets must share one of their first words,
-so only lines that meet under such a word are compared, and of those only pairs
-whose sizes and whose places of the shared word still allow the similarity.
+put in order of rarity: two similar sets must share two of their first words,
+so only lines that meet under two such words are compared, and of those only
+pairs whose sizes and whose places of the shared words still allow the similarity.
 
 One earlier line is enough for a line to go. So each line is first compared with
 the earliest line under its words, which settles most of a large group of near
@@ -24,6 +24,8 @@ from marketpulse.llm.tables import staged
 
 #: Jaccard similarity in percent at which a later line goes.
 PERCENT = 80
+#: Rare words that two similar lines share at least. With one, chance meetings would outnumber similar lines.
+SHARED = 2
 SPACE = "[\\x20\\x09-\\x0D]+"
 #: Slots in which words are counted for their order. Words that share a slot count as equally rare.
 SLOTS = 1 << 17
@@ -70,7 +72,7 @@ def _prefixes(sets: DataFrame, counts: bytes) -> DataFrame:
     table, n = F.lit(counts), F.size("words")
     rarest = F.sort_array(F.transform(_hashes("text"), lambda w: F.struct(F.substring(table, _slot(w) + 1, F.lit(1)).alias("count"), w.alias("word"))))
     return sets.select("id", rarest.alias("words")).select(
-        "id", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), n - _needed(n) + 1)).alias("place", "word")).filter(
+        "id", n.alias("n"), F.posexplode(F.slice("words", F.lit(1), n - _needed(n) + SHARED)).alias("place", "word")).filter(
         "n >= 4").select("id", "n", "place", "word.word")  # smaller sets match equal ones only
 
 
@@ -80,8 +82,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     overlap = F.ceil((n + m) * PERCENT / (100 + PERCENT) - F.lit(1e-9))
     left = F.least(n - F.col("place"), m - F.col("e.place"))
     possible = staged(pairs.filter(
-        (F.col("e.id") < F.col("id")) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (left >= overlap)
-    ).select("id", F.col("e.id").alias("earlier")).distinct(), "pairs")
+        (F.col("e.id") < F.col("id")) & (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & (left > overlap - SHARED)
+    ).groupBy("id", F.col("e.id").alias("earlier")).count().filter(F.col("count") >= SHARED).drop("count"), "pairs")
     texts = sets.select("id", "text")
     found = possible.join(texts, "id").join(texts.select(F.col("id").alias("earlier"), F.col("text").alias("other")), "earlier")
     both = found.select("id", _hashes("text").alias("a"), _hashes("other").alias("b")).select(

@@ -16,8 +16,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared checkpoint folder and read it back.
 
     This cuts the lineage: later jobs reread the files instead of computing the
-    rows again, also after an executor was lost.
+    rows again, also after an executor was lost. Spark deletes the files of a
+    shuffle once the driver has freed the plan that made it, so the driver's
+    memory is cleaned here, before long chains of steps fill the disks.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
