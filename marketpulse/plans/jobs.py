@@ -74,7 +74,7 @@ def price_model_job(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int =
 def _period_merge(spark: SparkSession, daily_path: str, period_path: str, day: dt.date) -> None:
     """Recompute the week and month holding ``day`` and replace them in the period
     table; a missing period table is built from the whole daily summary."""
-    daily = spark.read.parquet(daily_path)
+    daily = spark.read.schema(TB.SUMMARY).parquet(daily_path)
     if not TB.path_exists(spark, period_path):
         B.period_ohlcv(daily.select(*B.OHLCV_COLUMNS)).write.mode("overwrite").parquet(period_path)
         return
@@ -136,7 +136,7 @@ def daily_job(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:00:00",
         MT.expire(spark, anomalies_path, "window_start", timing.since(as_of, "30 days"), "window_date")
 
     counts = [
-        ("history", "daily_summary", spark.read.parquet(daily_path).count()),
+        ("history", "daily_summary", spark.read.schema(TB.SUMMARY).parquet(daily_path).count()),
         ("history", "weekly_summary", spark.read.parquet(weekly_path).count()),
         ("rollup", "period_summary", spark.read.parquet(period_path).count()),
         ("retention", "stock_raw_data",

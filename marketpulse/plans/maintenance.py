@@ -64,10 +64,10 @@ def expire(spark: SparkSession, path: str, time_col: str, cutoff, part_col: str)
     cut = timing.as_instant(cutoff)
     values = [v for v in W.partition_values(spark, path, part_col) if v != HIVE_NULL]
     whole = [v for v in values
-             if dt.datetime.fromisoformat(v) + dt.timedelta(days=1) <= cut]
+             if timing.as_instant(v) + dt.timedelta(days=1) <= cut]
     dropped = W.drop_partitions(spark, path, part_col, whole)
     boundary = cut.date().isoformat()
-    if boundary in values and cut != dt.datetime.fromisoformat(boundary):
+    if boundary in values and cut != timing.as_instant(boundary):
         part = spark.read.parquet(path).where(F.col(part_col) == F.lit(cut.date()))
         kept = U.retain(part, time_col, cut)
         if kept.isEmpty():
@@ -91,7 +91,7 @@ def retention(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 7,
         store_partitioned(TB.read_table(spark, base_dir, "landed_ticks"), path,
                           "event_date", "event_time")
     expire(spark, path, "event_time", timing.since(as_of, f"{days} days"), "event_date")
-    return read_stored(spark, path, "event_date")
+    return read_stored(spark, path, "event_date", TB.LANDED_TICKS)
 
 
 def _touched_dates(rows: DataFrame, col: str) -> list:
@@ -162,12 +162,12 @@ def daily_rollup_merge(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:
     yesterday = timing.days_before(as_of, 1)
     rollup = daily_rollup(ticks(spark, base_dir), yesterday)
     merge_daily(spark, path, rollup, yesterday)
-    return spark.read.parquet(path).select(*B.OHLCV_COLUMNS)
+    return spark.read.schema(TB.SUMMARY).parquet(path).select(*B.OHLCV_COLUMNS)
 
 
 def merge_daily(spark: SparkSession, path: str, rollup: DataFrame, day: dt.date) -> None:
     """Replace the stored summary rows of ``day`` that ``rollup`` has, keep the others."""
-    stored = spark.read.parquet(path).where(F.col("date") == F.lit(day)).select(*B.OHLCV_COLUMNS)
+    stored = spark.read.schema(TB.SUMMARY).parquet(path).where(F.col("date") == F.lit(day)).select(*B.OHLCV_COLUMNS)
     merged = U.merge_replacing(stored, rollup.select(*B.OHLCV_COLUMNS), ["symbol", "date"])
     if merged.isEmpty():
         return

@@ -51,7 +51,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[s
     if not path_exists(spark, path):
         write(rows, "errorifexists")
         return
-    stored = spark.read.parquet(path).select(*key)
+    stored = spark.read.schema(rows.schema).parquet(path).select(*key)
     with staged(spark, rows.join(stored, key, "left_anti")) as new:
         write(new, "append")
 
