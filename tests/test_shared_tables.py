@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketpulse.plans import ingest, maintenance
+from marketpulse.plans import ingest, jobs, maintenance
 from marketpulse.sources import tables
 
 
@@ -22,3 +22,10 @@ def test_jobs_start_from_empty_tables(spark, sf001, scratch):
     assert maintenance.retention(spark, sf001, target=scratch).count() == 0
     loaded = ingest.history_backfill(spark, sf001, target=tables.table_path(scratch, "daily_summary"))
     assert loaded.count() > 1
+
+
+def test_daily_job_twice_equals_once(spark, sf001, scratch):
+    runs = [sorted(map(tuple, jobs.daily_job(spark, sf001, target=scratch, train_models=False).collect())) for _ in range(2)]
+    assert runs[0] == runs[1] and all(rows > 0 for _, _, rows in runs[0])
+    ticks = maintenance.read_stored(spark, tables.table_path(scratch, "stock_raw_data"), "event_date", tables.LANDED_TICKS)
+    assert ticks.filter("event_time < timestamp '2025-03-21 00:00:00'").count() == 0
