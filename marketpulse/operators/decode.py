@@ -67,7 +67,7 @@ def decode_ticks(messages: DataFrame) -> DataFrame:
     return out.withColumn("event_time", J.parse_tick_time(F.col("timestamp")))
 
 
-def _classified(messages: DataFrame) -> DataFrame:
+def _classified(messages: DataFrame, *keep: str) -> DataFrame:
     df = _parsed(messages)
     v, t = _fields(df)
     missing = None
@@ -89,6 +89,7 @@ def _classified(messages: DataFrame) -> DataFrame:
     valid = F.col("reason").isNull()
     return df.select(
         "msg_id",
+        *keep,
         "payload",
         valid.alias("valid"),
         "reason",
@@ -115,6 +116,14 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
     return out.dropDuplicates(["msg_id"])
 
 
+def landing_ticks(messages: DataFrame) -> DataFrame:
+    """The valid ticks as the raw table stores them, one per msg_id; landed_at is the arrival time."""
+    valid = _classified(messages, "arrival_time").where(F.col("valid")).select(
+        "msg_id", J.normalize_symbol(F.col("symbol")).alias("symbol"), "event_time",
+        "price", "volume", "bid", "ask", F.col("arrival_time").alias("landed_at"))
+    return valid.dropDuplicates(["msg_id"])
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with msg_id, arrival_time, payload and reason."""
     df = _classified(messages.select("msg_id", "payload"))

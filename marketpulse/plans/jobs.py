@@ -22,6 +22,7 @@ from ..operators import summary as S
 from ..session import use_utc, work_dir
 from ..sources import tables as TB
 from ..sources import writers as W
+from ..streaming import landing as L
 from . import maintenance as MT
 from . import models as MD
 from .serving import AS_OF, bars_since
@@ -116,8 +117,7 @@ def daily_job(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:00:00",
     # 2. Yesterday's ticks rolled up and merged into the daily summary; the
     #    week and month holding yesterday are recomputed in place.
     if not TB.path_exists(spark, raw_path):
-        MT.store_partitioned(TB.read_table(spark, base_dir, "landed_ticks"), raw_path,
-                             "event_date", "event_time")
+        L.load_raw_store(TB.read_table(spark, base_dir, "landed_ticks"), raw_path, "event_date")
     yesterday = timing.days_before(as_of, 1)
     raw = MT.read_stored(spark, raw_path, "event_date", TB.LANDED_TICKS)
     rollup = MT.daily_rollup(raw.select("symbol", "event_time", "price", "volume"), yesterday)

@@ -24,11 +24,13 @@ from pyspark.sql import types as T
 from ..functions import timing
 from ..operators import anomalies as A
 from ..operators import bars as B
+from ..operators import decode as D
 from ..operators import features as FE
 from ..operators import upserts as U
 from ..session import use_utc, work_dir
 from ..sources import tables as TB
 from ..sources import writers as W
+from ..streaming import landing as L
 from .bars import daily_summary, minute_bars, ticks
 from .serving import AS_OF, bars_since
 
@@ -88,8 +90,7 @@ def retention(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 7,
     target = target or work_dir(spark, "retention")
     path = TB.table_path(target, "stock_raw_data")
     if not TB.path_exists(spark, path):
-        store_partitioned(TB.read_table(spark, base_dir, "landed_ticks"), path,
-                          "event_date", "event_time")
+        L.load_raw_store(TB.read_table(spark, base_dir, "landed_ticks"), path, "event_date")
     expire(spark, path, "event_time", timing.since(as_of, f"{days} days"), "event_date")
     return read_stored(spark, path, "event_date", TB.LANDED_TICKS)
 
@@ -325,17 +326,9 @@ def upsert_ticks(spark: SparkSession, base_dir: str, target: str | None = None)
     and upper-cased, and per (symbol, event_time) the highest msg_id wins,
     replacing price, volume, bid and ask. Rerunning changes nothing.
     """
-    from ..functions.ticks import normalize_symbol
-    from ..operators import decode as D
-    from ..streaming import landing as L
-
     use_utc(spark)
     store = TB.table_path(target or work_dir(spark, "raw"), "stock_raw_data")
     if not TB.path_exists(spark, store):
-        L.load_raw_store(TB.read_table(spark, base_dir, "landed_ticks"), store)
-    checked = D.validate_ticks(TB.read_table(spark, base_dir, "tick_messages"))
-    valid = checked.where(F.col("valid")).select(
-        "msg_id", normalize_symbol(F.col("symbol")).alias("symbol"), "event_time",
-        "price", "volume", "bid", "ask")
-    L.merge_ticks(spark, valid, store)
-    return L.read_raw_store(spark, store)
+        L.load_raw_store(TB.read_table(spark, base_dir, "landed_ticks"), store, "event_date")
+    L.merge_ticks(spark, D.landing_ticks(TB.read_table(spark, base_dir, "tick_messages")), store, "event_date")
+    return L.read_raw_store(spark, store, "event_date")

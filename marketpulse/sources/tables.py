@@ -32,6 +32,9 @@ LANDED_TICKS = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 
+# The raw tick table as jobs maintain it: a tick also names the message that it came from.
+RAW_TICKS = T.StructType(LANDED_TICKS.fields + [T.StructField("msg_id", T.LongType())])
+
 # One-minute (or other size) bar statistics; (symbol, window_start) is the key.
 BARS = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -109,7 +112,7 @@ WATCHLIST_ITEMS = T.StructType([
 # Keys are enforced by the upsert operators and checked by key_violations;
 # Parquet itself has no constraints.
 DECLARED_TABLES: dict[str, tuple[T.StructType, tuple[str, ...], str | None]] = {
-    "stock_raw_data": (LANDED_TICKS, ("symbol", "event_time"), "event_date"),
+    "stock_raw_data": (RAW_TICKS, ("symbol", "event_time"), "event_date"),
     "stock_analytics": (BARS, ("window_start", "symbol"), "window_date"),
     "stock_anomalies": (ANOMALIES, ("window_start", "symbol"), "window_date"),
     "stock_predictions": (PREDICTIONS, (), "event_date"),

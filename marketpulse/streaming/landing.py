@@ -2,100 +2,91 @@
 
 Each micro-batch is validated strictly; rejected messages go to a quarantine
 folder with their payload and reason, valid ticks are merged into the raw
-table with last-write-wins on (symbol, event_time): the highest msg_id
+table with last-write-wins on (symbol, event_time): the newest message
 replaces price, volume, bid and ask, an explicit NULL included. The raw table
-keeps the winning msg_id so a late copy of an older message can never
-overwrite a newer one, which makes the merge independent of batch boundaries
-and safe to replay. The raw table is partitioned by event hour and only the
-hours a batch touches are rewritten (normally the current one, plus any hour a
-late tick falls in).
+keeps the winning msg_id and its arrival time, so a late copy of an older
+message can never overwrite a newer one, which makes the merge independent of
+batch boundaries and safe to replay.
+
+The newest message is the one with the highest msg_id. Message ids of a Kafka
+topic rise within a partition only, so there the arrival time comes first
+(``by_arrival``).
+
+A stream's own store is partitioned by event hour, and a batch rewrites only
+the hours it touches. The table that the batch jobs share is partitioned by
+event date, which retention expires as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.ticks import normalize_symbol
 from ..operators import decode as D
 from ..operators import upserts as U
 from ..sources import writers as W
+from ..sources.tables import RAW_TICKS
 
-# The stored raw table: the tick columns, the winning message and landing order.
-RAW_STORE = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("event_time", T.TimestampType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("volume", T.LongType()),
-    T.StructField("bid", T.DoubleType()),
-    T.StructField("ask", T.DoubleType()),
-    T.StructField("msg_id", T.LongType()),
-    T.StructField("seq", T.LongType()),
-])
-RAW_STORE_PARTITIONED = T.StructType(list(RAW_STORE.fields) + [T.StructField("event_hour", T.StringType())])
 TICK_COLUMNS = ["symbol", "event_time", "price", "volume", "bid", "ask"]
 
 
-def event_hour(col: str = "event_time"):
-    """Partition value of the raw table: the UTC hour of the tick."""
-    return F.date_format(col, "yyyy-MM-dd'T'HH")
+def _partition(part_col: str) -> Column:
+    """Partition value of a tick: its UTC hour or date."""
+    formats = {"event_hour": "yyyy-MM-dd'T'HH", "event_date": "yyyy-MM-dd"}
+    return F.date_format("event_time", formats[part_col])
+
+
+def _read(spark: SparkSession, path: str, part_col: str) -> DataFrame:
+    return spark.read.schema(T.StructType(RAW_TICKS.fields + [T.StructField(part_col, T.StringType())])).parquet(path)
 
 
-def load_raw_store(landed: DataFrame, path: str) -> None:
+def load_raw_store(landed: DataFrame, path: str, part_col: str = "event_hour") -> None:
     """Write an existing raw tick table (``landed_ticks`` columns) as the raw store."""
-    rows = landed.select(*[F.col(c) for c in TICK_COLUMNS], F.lit(None).cast("bigint").alias("msg_id"),
-                         "seq")
-    W.balanced(rows.withColumn("event_hour", event_hour()), "event_hour").write \
-        .mode("overwrite").partitionBy("event_hour").parquet(path)
+    rows = landed.withColumn("msg_id", F.lit(None).cast("bigint")).select(*RAW_TICKS.fieldNames())
+    W.balanced(rows.withColumn(part_col, _partition(part_col)), part_col).write \
+        .mode("overwrite").partitionBy(part_col).parquet(path)
 
 
-def read_raw_store(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_store(spark: SparkSession, path: str, part_col: str = "event_hour") -> DataFrame:
     """The raw table, one row per (symbol, event_time), as the tick columns."""
-    return spark.read.schema(RAW_STORE_PARTITIONED).parquet(path).select(*TICK_COLUMNS)
+    return _read(spark, path, part_col).select(*TICK_COLUMNS)
 
 
-def merge_ticks(spark: SparkSession, updates: DataFrame, path: str) -> None:
-    """Last-write-wins merge of valid ticks (with msg_id) into the raw store at ``path``."""
-    rows = updates.select(*TICK_COLUMNS, "msg_id", F.lit(None).cast("bigint").alias("seq"))
-    hours = [r[0] for r in rows.select(event_hour()).distinct().collect()]
-    if not hours:
+def merge_ticks(spark: SparkSession, updates: DataFrame, path: str, part_col: str = "event_hour",
+                by_arrival: bool = False) -> None:
+    """Last-write-wins merge of ``decode.landing_ticks`` rows into the raw store at ``path``."""
+    rows = updates.withColumn("seq", F.lit(None).cast("bigint")).select(*RAW_TICKS.fieldNames())
+    parts = [r[0] for r in rows.select(_partition(part_col)).distinct().collect()]
+    if not parts:
         return
-    stored = (spark.read.schema(RAW_STORE_PARTITIONED).parquet(path)
-                   .where(F.col("event_hour").isin(hours)).drop("event_hour"))
-    merged = _merge(stored, rows)
-    W.rewrite_partitions(spark, merged.withColumn("event_hour", event_hour()), path, "event_hour")
+    stored = _read(spark, path, part_col).where(F.col(part_col).isin(parts)).drop(part_col)
+    order = ["landed_at", "msg_id", "seq"] if by_arrival else ["msg_id", "seq"]
+    both = stored.unionByName(rows).withColumn("_order", F.struct(*order))
+    merged = U.latest_per_key(both, ["symbol", "event_time"], ["_order"]).select(*RAW_TICKS.fieldNames())
+    W.rewrite_partitions(spark, merged.withColumn(part_col, _partition(part_col)), path, part_col)
 
 
-def _merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    both = stored.unionByName(updates)
-    picked = U.latest_per_key(both.withColumn("_order", F.struct("msg_id", "seq")),
-                              ["symbol", "event_time"], ["_order"])
-    return picked.select(*RAW_STORE.fieldNames())
-
-
-def land_batch(store_path: str, quarantine_path: str):
+def land_batch(store_path: str, quarantine_path: str, by_arrival: bool = False):
     """A ``foreachBatch`` function landing one micro-batch of tick messages."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
-        checked = D.validate_ticks(batch)
         rejects = D.quarantine(batch)
         rejects.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={epoch_id}")
-        valid = checked.where(F.col("valid")).select(
-            "msg_id", normalize_symbol(F.col("symbol")).alias("symbol"), "event_time",
-            "price", "volume", "bid", "ask")
-        merge_ticks(spark, valid, store_path)
+        merge_ticks(batch.sparkSession, D.landing_ticks(batch), store_path, by_arrival=by_arrival)
 
     return write
 
 
 def start_landing(messages: DataFrame, store_path: str, quarantine_path: str, checkpoint: str,
-                  trigger: dict | None = None):
-    """Start the landing query on a message stream; returns the StreamingQuery."""
-    writer = (messages.writeStream.foreachBatch(land_batch(store_path, quarantine_path))
+                  trigger: dict | None = None, by_arrival: bool = False):
+    """Start the landing query on a message stream; returns the StreamingQuery.
+
+    Set ``by_arrival`` for a Kafka topic.
+    """
+    writer = (messages.writeStream.foreachBatch(land_batch(store_path, quarantine_path, by_arrival))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"processingTime": "1 minute"}))
     return writer.start()

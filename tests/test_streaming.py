@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketpulse.sources.tables import TICK_MESSAGES
+from marketpulse.sources.tables import LANDED_TICKS, TICK_MESSAGES
 from marketpulse.streaming import bars as SB
 from marketpulse.streaming import exact_bars as X
 from marketpulse.streaming import job as J
@@ -124,6 +124,19 @@ def test_landing_last_write_wins_and_replay(spark, scratch):
     assert [(r.msg_id, r.reason) for r in rejects] == [(3, "not_json")]
 
 
+def test_later_correction_from_a_lower_partition_wins(spark, scratch):
+    store, feed = f"{scratch}/store", f"{scratch}/feed"
+    L.load_raw_store(spark.createDataFrame([], LANDED_TICKS), store)
+    high, low = msg((3 << 40) + 1, T0, 101.0), msg((1 << 40) + 9, T0, 102.0)
+    later = (low[0], low[1], high[2] + dt.timedelta(seconds=5), low[3])
+    for rows in ([later], [high]):  # also when the older one is read last
+        land(spark, feed, rows)
+        run(L.start_landing(tick_stream(spark, "earliest", folder=feed), store, f"{scratch}/q", f"{scratch}/ck",
+                            ONCE, by_arrival=True))
+        (row,) = L.read_raw_store(spark, store).collect()
+        assert row.price == 102.0
+
+
 def test_table_sink_writes_each_message_once(spark, scratch):
     feed, path, ck = f"{scratch}/feed", f"{scratch}/t", f"{scratch}/ck"
     first = [msg(i, T0 + dt.timedelta(seconds=i), 1.0) for i in range(1, 6)]
