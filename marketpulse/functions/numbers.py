@@ -41,7 +41,7 @@ def plain_decimal(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def two_places_text(x: Column) -> Column:
-    """A double as text with exactly two decimals, rounded half away from zero,
-    without thousands separators (12.3 gives '12.30')."""
-    return F.round(x.cast(EXACT_DECIMAL), 2).cast("decimal(38,2)").cast("string")
+def fixed_text(x: Column, places: int = 2) -> Column:
+    """A double as text with exactly ``places`` decimals, rounded half away from
+    zero, without thousands separators (12.3 gives '12.30')."""
+    return F.round(x.cast(EXACT_DECIMAL), places).cast(f"decimal(38,{places})").cast("string")

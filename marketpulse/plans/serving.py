@@ -17,6 +17,9 @@ from ..functions import numbers as N
 from ..functions import timing
 from ..operators import anomalies as A
 from ..operators import bars as B
+from ..operators.summary import latest_fetch
+from ..session import use_utc
+from ..sources.tables import read_table
 from .bars import (DAILY_SUMMARY_SQL, TICK_COLUMNS, WINDOW_STATS_SQL, ZSCORE_ANOMALIES_SQL,
                    daily_summary, ticks)
 
@@ -122,12 +125,13 @@ def regression_history(spark: SparkSession, base_dir: str, as_of=AS_OF, days: in
 def market_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close and percent change of every symbol with a row on the summary's latest date.
 
-    The latest date is a one-row aggregate, broadcast to the summary scan.
+    The latest date is a one-row aggregate, so only the bars of that date are grouped.
     """
-    d = daily_summary(spark, base_dir)
-    latest = d.agg(F.max("date").alias("date"))
-    return (d.join(F.broadcast(latest), "date")
-             .select("symbol", F.col("close_price").alias("price"), "price_change_pct")
+    use_utc(spark)
+    history = read_table(spark, base_dir, "vendor_history")
+    latest = history.where(F.col("interval") == "daily").agg(F.max("bar_date").alias("bar_date"))
+    d = latest_fetch(history.join(F.broadcast(latest), "bar_date"), "daily")
+    return (d.select("symbol", F.col("close_price").alias("price"), "price_change_pct")
              .orderBy("symbol"))
 
 
@@ -135,8 +139,8 @@ def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report columns of the market overview: '$12.30', '+1.25%', direction."""
     o = market_overview(spark, base_dir)
     pct = F.col("price_change_pct")
-    price2 = N.two_places_text(F.col("price"))
-    pct2 = N.two_places_text(F.abs(pct))
+    price2 = N.fixed_text(F.col("price"))
+    pct2 = N.fixed_text(F.abs(pct))
     sign = F.when(pct >= 0, F.lit("+")).otherwise(F.lit("-"))
     return o.select(
         "symbol",
@@ -146,6 +150,13 @@ def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def anomaly_labels(anomalies: DataFrame) -> DataFrame:
+    """Report columns of top anomalies: the score to one place and the time to the minute."""
+    return anomalies.select(
+        "symbol", "anomaly_type", N.fixed_text(F.col("anomaly_score"), 1).alias("score_label"),
+        F.date_format("timestamp", "yyyy-MM-dd HH:mm").alias("time_label"))
+
+
 def top_anomalies_symbol(spark: SparkSession, base_dir: str, symbol: str | None = None,
                          as_of=AS_OF, lookback: str = "1 day", k: int = 10) -> DataFrame:
     """A symbol's ``k`` highest-scoring stored anomalies of the last ``lookback``."""

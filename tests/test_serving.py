@@ -63,10 +63,10 @@ def test_ordered_limit_is_a_top_k_not_a_full_sort(spark, sf001):
 def test_two_place_labels_round_half_away_on_the_decimal_value(spark):
     from pyspark.sql import functions as F
 
-    from marketpulse.functions.numbers import two_places_text
+    from marketpulse.functions.numbers import fixed_text
     df = spark.createDataFrame([(12.3,), (24.605,), (1.005,), (1234567.891,), (-2.345,), (None,)],
                                "x double")
-    out = [r[0] for r in df.select(two_places_text(F.col("x"))).collect()]
+    out = [r[0] for r in df.select(fixed_text(F.col("x"))).collect()]
     assert out == ["12.30", "24.61", "1.01", "1234567.89", "-2.35", None]
 
 
@@ -81,3 +81,9 @@ def test_overview_keeps_only_symbols_on_the_latest_date(spark, scratch):
                                 "fetched_at timestamp").write.parquet(f"{scratch}/vendor_history.parquet")
     out = S.market_overview(spark, scratch).collect()
     assert [(r.symbol, r.price, r.price_change_pct) for r in out] == [("A", 9.0, -10.0)]
+
+
+def test_anomaly_labels(spark):
+    rows = spark.sql("SELECT 'AB' AS symbol, 'Price spike' AS anomaly_type, 23.25D AS anomaly_score, "
+                     "timestamp '2025-03-03 15:04:59' AS timestamp")
+    assert [tuple(r) for r in S.anomaly_labels(rows).collect()] == [("AB", "Price spike", "23.3", "2025-03-03 15:04")]
