@@ -186,8 +186,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_a_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The rows whose text is mostly in one of the model's languages, with their own columns."""
+    """The rows whose text is mostly in one of the model's languages, with their own columns.
+
+    A model that learned no language rejects only texts without letters.
+    """
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double"
-    return rows.mapInArrow(_labelled(model), schema).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    return rows.mapInArrow(_labelled(model), schema).filter((F.col("score") > 0) & (F.col("score") >= least)).select("row.*")

@@ -2,8 +2,10 @@
 
 import random
 
+import corpus_pipeline
 import numpy as np
 from marketpulse.llm import language
+from pyspark.sql import functions as F
 
 SYLLABLES = {"aa": ["tion", "the", "er", "ing", "wh"], "bb": ["eau", "que", "ai", "ment", "ou"], "cc": ["keit", "sch", "ung", "zu", "ge"]}
 
@@ -30,6 +32,14 @@ def test_held_out_texts_and_switches(spark, docs, no_docs):
     assert language.fit_on(no_docs).languages == ["und"]
 
 
+def test_unlabelled_texts_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.language_id(spark, unlabelled, "")
+    letters = unlabelled.filter(F.col("text").rlike(r"\p{L}"))
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, letters.collect()))
+
+
 def test_forward_backward_equals_summing_all_paths():
     rng = np.random.default_rng(9)
     scores, changes = rng.normal(size=(1, 4, 3)), rng.normal(size=(3, 3))
