@@ -29,7 +29,7 @@ from marketpulse.session import ship_package
 WORDS = re.compile(r"[^\W\d_]+")
 CHAIN = 64
 BUCKETS = 1 << 16
-#: Labelled documents that the model is fitted on at most, and training chains made of them.
+#: Labelled texts that the model is fitted on at most, unless there are more languages, and training chains made of them.
 SAMPLE_DOCUMENTS = 2000
 CHAINS = 4000
 #: Words whose scores a task remembers.
@@ -125,11 +125,39 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
     return LanguageModel(names, weights, changes)
 
 
+def _places(counts: dict[str, int], documents: int) -> dict[str, int]:
+    """Deals the places of a sample to languages: evenly, where they have the texts, and one at least."""
+    places = {}
+    for lang, count in sorted(counts.items(), key=lambda c: (c[1], c[0])):
+        places[lang] = max(1, min(count, documents // (len(counts) - len(places))))
+        documents -= places[lang]
+    return places
+
+
 def fit_on(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fits a model on at most ``documents`` rows with text and lang, spread by a hash of the text."""
-    rows = labelled.filter("text is not null and lang is not null").select("text", "lang").orderBy(
-        F.xxhash64("text"), "lang").limit(documents).collect()
-    return fit([r.text for r in rows], [r.lang for r in rows])
+    """Fits a model on about ``documents`` different texts at most, with some of every language in lang.
+
+    Rows without text or lang are ignored, and so are texts without letters.
+    Each language gives the texts with the lowest hashes, so the sample doesn't
+    depend on the order of rows or on how often a text is repeated.
+    """
+    rows = labelled.filter("text is not null and lang is not null").filter(F.col("text").rlike(r"\p{L}")).select(
+        "lang", "text", F.xxhash64("text").alias("h"))
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()}
+    if not counts:
+        return fit([], [])
+    places = _places(counts, documents)
+    # Counts are estimates, so half as many texts again are fetched, and all of a language with few.
+    bounds = [(lang, min(2 ** 63 - 1, int(2 ** 64 * (1.5 * n + 50) / counts[lang]) - 2 ** 63)) for lang, n in places.items()]
+    lowest = F.broadcast(labelled.sparkSession.createDataFrame(bounds, "lang string, most long"))
+    found = rows.join(lowest, "lang").filter("h <= most").groupBy("lang", "h").agg(F.min("text").alias("text")).collect()
+    texts, languages = [], []
+    for r in sorted(found, key=lambda r: (r.lang, r.h)):
+        if places[r.lang]:
+            places[r.lang] -= 1
+            texts.append(r.text)
+            languages.append(r.lang)
+    return fit(texts, languages)
 
 
 class Labeller:

@@ -32,6 +32,25 @@ def test_held_out_texts_and_switches(spark, docs, no_docs):
     assert language.fit_on(no_docs).languages == ["und"]
 
 
+def test_copies_and_rare_languages_in_the_sample(spark):
+    rng = random.Random(10)
+    copied = text(rng, "aa", 30)
+    rows = [(copied, "aa")] * 3000 + [(text(rng, "aa", 30), "aa") for _ in range(3000)]
+    rows += [(text(rng, "bb", 30), "bb") for _ in range(40)] + [(text(rng, "cc", 30), "cc") for _ in range(2)]
+    model = language.fit_on(spark.createDataFrame(rows, "text string, lang string").repartition(4), 100)
+    assert model.languages == ["aa", "bb", "cc"]
+    fresh = [(i, text(rng, lang, 60), lang) for i, lang in enumerate(list(SYLLABLES) * 20)]
+    got = language.identify(spark.createDataFrame(fresh, "doc_id long, text string, lang string"), model).collect()
+    assert all(r.lang_pred == fresh[r.doc_id][2] for r in got)
+
+
+def test_sample_has_different_texts(spark, monkeypatch):
+    rows = [(f"text {'x' * (i % 300)}", "aa") for i in range(9000)] + [("other", "bb")] * 500
+    monkeypatch.setattr(language, "fit", lambda texts, languages: list(zip(texts, languages)))
+    sample = language.fit_on(spark.createDataFrame(rows, "text string, lang string"), 100)
+    assert len(sample) == len(set(sample)) == 100 and ("other", "bb") in sample
+
+
 def test_unlabelled_texts_stay(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.language_id(spark, unlabelled, "")
