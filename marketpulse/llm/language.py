@@ -4,8 +4,9 @@ A text may switch between languages, so each word gets its own language. A word
 is described by its first and last letters, its letter pairs and triples, and
 itself (the lexicon); weights of these features and of the changes between
 neighbouring words' languages are learned together. The forward-backward
-algorithm then gives each word's probability of each language, and a document's
-language is the one with the highest mean over its words.
+algorithm then gives each word's probability of each language. Neighbouring
+words with the same most probable language form a span, and a document's
+language is the one whose spans weigh most.
 
 Words are runs of letters in lower case. Chains have at most 64 words; a longer
 text is several chains, all of which are labelled.
@@ -17,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +48,22 @@ def features(word: str) -> list[int]:
     return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % BUCKETS for n in names]
 
 
-def forward_backward(scores: np.ndarray, changes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words_of(text: str) -> list[str]:
+    return WORDS.findall(lowered(text))
+
+
+def lowered(text: str) -> str:
+    """The text in lower case with every character in its place; U+0130 alone would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
+def forward_backward(scores: np.ndarray, changes: np.ndarray, lengths: np.ndarray,
+                     count_changes: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Each word's probabilities, and the expected number of each change of language.
 
     ``scores`` has the shape chains, words, languages; words behind a chain's
-    length are ignored.
+    length are ignored. Only fitting needs the changes; without
+    ``count_changes`` they are zeros.
     """
     chains, size, count = scores.shape
     likely = np.exp(scores - scores.max(axis=2, keepdims=True))
@@ -64,8 +77,9 @@ def forward_backward(scores: np.ndarray, changes: np.ndarray, lengths: np.ndarra
     for t in range(size - 2, -1, -1):
         after = likely[:, t + 1] * back[:, t + 1]
         inside = (t + 1 < lengths)[:, None]
-        both = ahead[:, t, :, None] * step * after[:, None, :]
-        expected += (both / both.sum(axis=(1, 2), keepdims=True) * inside[:, :, None]).sum(axis=0)
+        if count_changes:
+            both = ahead[:, t, :, None] * step * after[:, None, :]
+            expected += (both / both.sum(axis=(1, 2), keepdims=True) * inside[:, :, None]).sum(axis=0)
         following = after @ step.T
         back[:, t] = np.where(inside, following / following.sum(axis=1, keepdims=True), 1.0)
     shares = ahead * back
@@ -89,7 +103,7 @@ def fit(texts: list[str], languages: list[str], seed: int = 0) -> LanguageModel:
     """
     names = sorted(set(languages)) or [UNKNOWN]
     rng = np.random.default_rng(seed)
-    runs = [(names.index(lang), words) for text, lang in zip(texts, languages) if (words := WORDS.findall(text.lower()))]
+    runs = [(names.index(lang), words) for text, lang in zip(texts, languages) if (words := words_of(text))]
     weights, changes = np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names)))
     if not runs:
         return LanguageModel(names, weights, changes)
@@ -160,36 +174,78 @@ def fit_on(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> LanguageMo
     return fit(texts, languages)
 
 
+@dataclass
+class Spans:
+    """Spans of several texts in a row: each one's text, characters, language, words, and sum of their probabilities."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    language: np.ndarray
+    words: np.ndarray
+    weight: np.ndarray
+
+
 class Labeller:
-    """Mean language probabilities of whole texts."""
+    """Languages of the words of whole texts."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self._rows, self._scores = model, {}, []
+        self.model = model
+        self._clear()
 
-    def shares(self, texts: list[str]) -> np.ndarray:
-        """A row per text; zeros where a text has no letters."""
-        lists = [WORDS.findall(t.lower()) for t in texts]
+    def _clear(self) -> None:
+        self._rows: dict[str, int] = {}
+        self._scores = np.zeros((0, len(self.model.languages)))
+
+    def _probabilities(self, lists: list[list[str]], counts: np.ndarray) -> np.ndarray:
+        """A row per word, all texts in a row."""
         if len(self._rows) > MOST_WORDS:
-            self._rows, self._scores = {}, []
-        for w in {w for words in lists for w in words}.difference(self._rows):
-            self._rows[w] = len(self._scores)
-            self._scores.append(self.model.weights[features(w)].sum(axis=0))
-        result = np.zeros((len(texts), len(self.model.languages)))
-        counts = np.array([len(words) for words in lists])
+            self._clear()
+        if new := list(set().union(*lists).difference(self._rows)):
+            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
+            self._scores = np.concatenate([self._scores, [self.model.weights[features(w)].sum(axis=0) for w in new]])
         chains = -(-counts // CHAIN)
-        if not chains.sum():
-            return result
-        owner = np.repeat(np.arange(len(texts)), chains)
+        owner = np.repeat(np.arange(len(lists)), chains)
         number = np.arange(len(owner)) - np.repeat(np.cumsum(chains) - chains, chains)
         lengths = np.minimum(CHAIN, counts[owner] - number * CHAIN)
         inside = np.arange(CHAIN) < lengths[:, None]
-        scores = np.zeros((len(owner), CHAIN, result.shape[1]))
-        used = np.fromiter((self._rows[w] for words in lists for w in words), np.int64, int(counts.sum()))
-        distinct, where = np.unique(used, return_inverse=True)
-        scores[inside] = np.array([self._scores[i] for i in distinct])[where]
-        shares, _ = forward_backward(scores, self.model.changes, lengths)
-        np.add.at(result, owner, (shares * inside[:, :, None]).sum(axis=1))
-        return result / np.maximum(counts, 1)[:, None]
+        scores = np.zeros((len(owner), CHAIN, len(self.model.languages)))
+        used = np.fromiter(map(self._rows.__getitem__, chain.from_iterable(lists)), np.int64, int(counts.sum()))
+        scores[inside] = self._scores[used]
+        return forward_backward(scores, self.model.changes, lengths, count_changes=False)[0][inside]
+
+    def spans(self, texts: list[str]) -> Spans:
+        """The spans of each text in order; none where a text has no letters."""
+        texts = [lowered(t) for t in texts]
+        lists = [WORDS.findall(t) for t in texts]
+        counts = np.array([len(words) for words in lists], np.int64)
+        if not counts.sum():
+            return Spans(*[np.zeros(0, np.int64)] * 5, np.zeros(0))
+        likely = self._probabilities(lists, counts)
+        language, owner = likely.argmax(axis=1), np.repeat(np.arange(len(texts)), counts)
+        first = np.flatnonzero(np.r_[True, (language[1:] != language[:-1]) | (owner[1:] != owner[:-1])])
+        behind = np.r_[first[1:], len(owner)]
+        start, end = np.empty(len(first), np.int64), np.empty(len(first), np.int64)
+        bounds = np.searchsorted(owner[first], np.arange(len(texts) + 1))
+        before = np.cumsum(counts) - counts
+        for i in np.flatnonzero(counts).tolist():
+            text, own = texts[i], slice(bounds[i], bounds[i + 1])
+            if bounds[i + 1] - bounds[i] == 1:
+                start[own], end[own] = WORDS.search(text).start(), text.rindex(lists[i][-1]) + len(lists[i][-1])
+            else:
+                places = np.array([m.span() for m in WORDS.finditer(text)])
+                start[own], end[own] = places[first[own] - before[i], 0], places[behind[own] - before[i] - 1, 1]
+        return Spans(owner[first], start, end, language[first], behind - first, np.add.reduceat(likely.max(axis=1), first))
+
+    def weigh(self, spans: Spans, count: int) -> np.ndarray:
+        """Each language's share of each of ``count`` texts, by its spans; zeros where a text has none."""
+        result = np.zeros((count, len(self.model.languages)))
+        np.add.at(result, (spans.text, spans.language), spans.weight)
+        return result / np.maximum(np.bincount(spans.text, spans.words, count), 1)[:, None]
+
+    def shares(self, texts: list[str]) -> np.ndarray:
+        """A row per text with the share of each language."""
+        return self.weigh(self.spans(texts), len(texts))
 
 
 def _labelled(model: LanguageModel):
@@ -198,19 +254,34 @@ def _labelled(model: LanguageModel):
         for batch in batches:
             table = pa.Table.from_batches([batch])
             for first, texts in text_slices(batch.column("text").to_pylist()):
-                shares = labeller.shares(texts)
+                spans = labeller.spans(texts)
+                shares = labeller.weigh(spans, len(texts))
                 best = shares.max(axis=1)
-                own = table.slice(first, len(texts))
+                parts = pa.StructArray.from_arrays(
+                    [pa.array(spans.start, pa.int32()), pa.array(spans.end, pa.int32()), pa.array(names[spans.language], pa.string()),
+                     pa.array(np.clip(spans.weight / spans.words, 0, 1))], ["start", "end", "lang", "score"])
+                bounds = np.searchsorted(spans.text, np.arange(len(texts) + 1)).astype(np.int32)
+                own = table.slice(first, len(texts)).drop_columns("text")
+                own = own.append_column("spans", pa.ListArray.from_arrays(pa.array(bounds), parts))
                 own = own.append_column("lang_pred", pa.array(np.where(best > 0, names[shares.argmax(axis=1)], UNKNOWN), pa.string()))
                 yield from own.append_column("score", pa.array(np.clip(best, 0, 1))).to_batches()
     return run
 
 
+LABELS = "spans array<struct<start:int,end:int,lang:string,score:double>>, lang_pred string, score double"
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, lang_pred (``und`` for a null text or one without letters) and score, the mean probability."""
+    """doc_id, spans, lang_pred and score.
+
+    ``spans`` are the runs of words in one language: the characters from
+    ``start`` up to ``end``, counted from 0, and the mean probability of the
+    words. ``lang_pred`` is the language with most of the text (``und`` for a
+    null text or one without letters), and ``score`` its share: the sum of its
+    words' probabilities by the number of all words.
+    """
     ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(
-        _labelled(model), "doc_id long, text string, lang_pred string, score double").drop("text")
+    return docs.select("doc_id", "text").mapInArrow(_labelled(model), f"doc_id long, {LABELS}")
 
 
 def in_a_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
@@ -220,5 +291,5 @@ def in_a_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) ->
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double"
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, {LABELS}"
     return rows.mapInArrow(_labelled(model), schema).filter((F.col("score") > 0) & (F.col("score") >= least)).select("row.*")

@@ -51,6 +51,21 @@ def test_sample_has_different_texts(spark, monkeypatch):
     assert len(sample) == len(set(sample)) == 100 and ("other", "bb") in sample
 
 
+def test_spans_of_mixed_texts(spark):
+    rng = random.Random(11)
+    rows = [(text(rng, lang, 40), lang) for _ in range(60) for lang in SYLLABLES]
+    model = language.fit_on(spark.createDataFrame(rows, "text string, lang string"))
+    parts = [text(rng, lang, 70) for lang in ("aa", "cc", "bb")]
+    mixed = "\u0130 1. " + " -- ".join(parts) + "!?"
+    texts = [(0, mixed), (1, f"({parts[1]}) 7"), (2, "12 + 3"), (3, None)]
+    got = {r.doc_id: r for r in language.identify(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()}
+    assert [s.lang for s in got[0].spans] == ["aa", "cc", "bb"]
+    assert [mixed[s.start:s.end] for s in got[0].spans] == ["\u0130 1. " + parts[0], *parts[1:]]
+    assert [(s.start, s.end, s.lang) for s in got[1].spans] == [(1, 1 + len(parts[1]), "cc")]
+    assert abs(got[1].score - got[1].spans[0].score) < 1e-9
+    assert got[2].spans == got[3].spans == []
+
+
 def test_unlabelled_texts_stay(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.language_id(spark, unlabelled, "")
