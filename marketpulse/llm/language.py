@@ -264,32 +264,35 @@ def _labelled(model: LanguageModel):
                 own = table.slice(first, len(texts)).drop_columns("text")
                 own = own.append_column("spans", pa.ListArray.from_arrays(pa.array(bounds), parts))
                 own = own.append_column("lang_pred", pa.array(np.where(best > 0, names[shares.argmax(axis=1)], UNKNOWN), pa.string()))
-                yield from own.append_column("score", pa.array(np.clip(best, 0, 1))).to_batches()
+                own = own.append_column("score", pa.array(np.clip(best, 0, 1)))
+                yield from own.append_column("sure", pa.array(np.clip(shares.sum(axis=1), 0, 1))).to_batches()
     return run
 
 
-LABELS = "spans array<struct<start:int,end:int,lang:string,score:double>>, lang_pred string, score double"
+LABELS = "spans array<struct<start:int,end:int,lang:string,score:double>>, lang_pred string, score double, sure double"
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, spans, lang_pred and score.
+    """doc_id, spans, lang_pred, score and sure.
 
     ``spans`` are the runs of words in one language: the characters from
     ``start`` up to ``end``, counted from 0, and the mean probability of the
     words. ``lang_pred`` is the language with most of the text (``und`` for a
     null text or one without letters), and ``score`` its share: the sum of its
-    words' probabilities by the number of all words.
+    words' probabilities by the number of all words. ``sure`` is the mean
+    probability of all words' own languages, however many languages they have.
     """
     ship_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_labelled(model), f"doc_id long, {LABELS}")
 
 
 def in_a_language(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The rows whose text is mostly in one of the model's languages, with their own columns.
+    """The rows whose words belong to the model's languages, one or several, with their own columns.
 
-    A model that learned no language rejects only texts without letters.
+    ``least`` is the mean probability that the words' own languages need. A
+    model that learned no language rejects only texts without letters.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("row"), "text")
     schema = f"row {rows.schema['row'].dataType.simpleString()}, {LABELS}"
-    return rows.mapInArrow(_labelled(model), schema).filter((F.col("score") > 0) & (F.col("score") >= least)).select("row.*")
+    return rows.mapInArrow(_labelled(model), schema).filter((F.col("sure") > 0) & (F.col("sure") >= least)).select("row.*")

@@ -66,6 +66,16 @@ def test_spans_of_mixed_texts(spark):
     assert got[2].spans == got[3].spans == []
 
 
+def test_evenly_mixed_texts_stay(spark):
+    rng = random.Random(12)
+    rows = [(text(rng, lang, 40), lang) for _ in range(60) for lang in SYLLABLES]
+    model = language.fit_on(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = [(i, " ".join(text(rng, lang, 40) for lang in langs)) for i, langs in enumerate([("aa", "bb"), ("bb", "cc"), ("cc", "aa", "bb")])]
+    unknown = (3, "сегодня хорошая погода мы идем гулять в парк а потом вернемся домой ужинать и читать книги")
+    docs = spark.createDataFrame([*mixed, unknown], "doc_id long, text string")
+    assert sorted(r.doc_id for r in language.in_a_language(docs, model).collect()) == [0, 1, 2]
+
+
 def test_unlabelled_texts_stay(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.language_id(spark, unlabelled, "")
