@@ -6,11 +6,13 @@ are done. The others travel on as items and are packed again with those of
 other partitions, over fewer partitions each round and with a wider margin for
 "nearly full", until all are done. A round moves only what the round before
 left open, and the number of items in a task is bounded in every round.
+
+Token ids are written once, by the first round. Later rounds move sequences by
+number and length only; their places are joined to the ids at the end.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,11 +29,17 @@ from marketpulse.session import ship_package
 MARGINS = (8, 64, 256)
 #: Items that a task packs in the rounds after the first, and pieces a task packs at once in the first.
 TASK_ITEMS = 100_000
+#: Token ids that a task holds at once in the first round, as far as single texts allow.
+TASK_TOKENS = 16_000_000
+#: Pieces in a batch that a task hands over.
+BATCH_PIECES = 4096
 
-PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                   ("ids_crc32", pa.int64())])
-BINS = ("sequence_id long, filled long, done boolean, offsets array<long>, "
-        "pieces array<struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long>>")
+PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+                    ("sequence_id", pa.int64()), ("offset", pa.int64()), ("filled", pa.int64()), ("done", pa.bool_())])
+FIRST = ("doc_id long, piece int, start long, length long, ids binary, "
+         "sequence_id long, offset long, filled long, done boolean")
+#: The parts are sequences of the first round.
+BINS = "sequence_id long, filled long, done boolean, offsets array<long>, parts array<struct<part:long,length:long>>"
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -56,47 +64,54 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
-def _packed(pieces: pa.StructArray, sizes: np.ndarray, lengths: np.ndarray, capacity: int, margin: int,
+def _packed(parts: pa.StructArray, sizes: np.ndarray, lengths: np.ndarray, capacity: int, margin: int,
             first_id: int) -> pa.RecordBatch:
-    """Packs items, each of ``sizes`` pieces in a row, into sequences."""
+    """Packs items, each of ``sizes`` parts in a row, into sequences."""
     bins = best_fit(lengths, capacity)
     order = np.argsort(bins, kind="stable")
     starts = np.cumsum(sizes) - sizes
     own = sizes[order]
     ends = np.cumsum(own)
     take = np.repeat(starts[order] - (ends - own), own) + np.arange(int(own.sum()))
-    pieces = pieces.take(pa.array(take))
+    parts = parts.take(pa.array(take))
     filled = np.bincount(bins, lengths).astype(np.int64)
     counts = np.bincount(bins, sizes).astype(np.int64)
     bounds = pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32))
-    length = pieces.field("length").to_numpy()
+    length = parts.field("length").to_numpy()
     offsets = np.cumsum(length) - length - np.repeat(np.cumsum(filled) - filled, counts)
     return pa.RecordBatch.from_arrays(
         [pa.array(first_id + np.arange(len(filled))), pa.array(filled), pa.array(filled >= capacity - margin),
-         pa.ListArray.from_arrays(bounds, pa.array(offsets)), pa.ListArray.from_arrays(bounds, pieces)],
-        ["sequence_id", "filled", "done", "offsets", "pieces"])
+         pa.ListArray.from_arrays(bounds, pa.array(offsets)), pa.ListArray.from_arrays(bounds, parts)],
+        ["sequence_id", "filled", "done", "offsets", "parts"])
 
 
-def pieces_of(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, int]]:
-    """Number, start, length and CRC-32 of each piece; only the first may be shorter than a sequence."""
+def pieces_of(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Number, start, length and ids of each piece; only the first may be shorter than a sequence."""
     first = (len(ids) - 1) % capacity + 1
     for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
         start = max(0, end - capacity) if piece else 0
-        yield piece, start, end - start, zlib.crc32(ids[start:end].astype("<u4").tobytes())
+        yield piece, start, end - start, ids[start:end].astype("<u4", copy=False).tobytes()
 
 
 def _first_round(tokenizer_json: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = library_encoder(tokenizer_json, spaced=True)
-        next_id, rows = TaskContext.get().partitionId() << 40, []
+        next_id, rows, tokens = TaskContext.get().partitionId() << 40, [], 0
 
-        def flush() -> pa.RecordBatch:
-            nonlocal next_id, rows
-            pieces = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECE)], fields=list(PIECE))
+        def flush() -> Iterator[pa.RecordBatch]:
+            nonlocal next_id, rows, tokens
             lengths = np.array([r[3] for r in rows], np.int64)
-            out = _packed(pieces, np.ones(len(rows), np.int64), lengths, capacity, MARGINS[0], next_id)
-            next_id, rows = next_id + out.num_rows, []
-            return out
+            bins = best_fit(lengths, capacity)
+            order = np.argsort(bins, kind="stable")
+            bins, lengths = bins[order], lengths[order]
+            filled = np.bincount(bins, lengths).astype(np.int64)
+            offsets = np.cumsum(lengths) - lengths - (np.cumsum(filled) - filled)[bins]
+            for at in range(0, len(rows), BATCH_PIECES):
+                own = slice(at, at + BATCH_PIECES)
+                full = filled[bins[own]]
+                columns = [*zip(*(rows[i] for i in order[own].tolist())), next_id + bins[own], offsets[own], full, full >= capacity - MARGINS[0]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
+            next_id, rows, tokens = next_id + len(filled), [], 0
 
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
@@ -106,10 +121,11 @@ def _first_round(tokenizer_json: str, end_id: int, capacity: int):
                 for doc_id, n, end in zip(doc_ids[first:first + len(texts)], counts.tolist(), ends.tolist()):
                     whole = np.append(ids[end - n:end], np.uint32(end_id))
                     rows.extend((doc_id, *piece) for piece in pieces_of(whole, capacity))
-            if len(rows) >= TASK_ITEMS:
-                yield flush()
+                tokens += len(ids) + len(texts)
+                if len(rows) >= TASK_ITEMS or tokens >= TASK_TOKENS:
+                    yield from flush()
         if rows:
-            yield flush()
+            yield from flush()
     return run
 
 
@@ -117,7 +133,7 @@ def _later_round(number: int, capacity: int, margin: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if items := list(batches):
             table = pa.Table.from_batches(items)
-            lists = table.column("pieces").combine_chunks()
+            lists = table.column("parts").combine_chunks()
             yield _packed(lists.flatten(), np.diff(lists.offsets.to_numpy()).astype(np.int64),
                           table.column("filled").to_numpy(), capacity, margin,
                           (number << 60) + (TaskContext.get().partitionId() << 40))
@@ -125,22 +141,32 @@ def _later_round(number: int, capacity: int, margin: int):
 
 
 def pack(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 1024) -> DataFrame:
-    """Packs all documents; one row per piece with its sequence and its place there.
-
-    ``tokenizer_json`` is a tokenizer of the ``tokenizers`` library as text;
-    ``end_id`` closes each document. Needs doc_id (long, may be null or repeat)
-    and text (null counts as empty, so that only ``end_id`` remains); other
-    columns are ignored. An empty table gives an empty result.
+    """Packs all documents; one row per piece with its token ids, its sequence and its place there.
+
+    The pieces of a sequence by ``offset`` are the whole sequence; ``ids`` are
+    little-endian 32-bit integers. ``tokenizer_json`` is a tokenizer of the
+    ``tokenizers`` library as text; ``end_id`` closes each document. Needs
+    doc_id (long, may be null or repeat) and text (null counts as empty, so that
+    only ``end_id`` remains); other columns are ignored. An empty table gives an
+    empty result.
     """
     ship_package(docs.sparkSession)
-    bins = staged(docs.select("doc_id", "text").mapInArrow(_first_round(tokenizer_json, end_id, capacity), BINS), "bins")
-    done = bins.filter("done")
+    pieces = staged(docs.select("doc_id", "text").mapInArrow(_first_round(tokenizer_json, end_id, capacity), FIRST), "pieces")
+    own = ["doc_id", "piece", "start", "length", "ids"]
+    packed = pieces.filter("done").select(*own, "sequence_id", "offset")
+    left = pieces.filter("not done and offset = 0").select(
+        "filled", F.array(F.struct(F.col("sequence_id").alias("part"), F.col("filled").alias("length"))).alias("parts"))
+    moved = None
     for number, margin in enumerate((*MARGINS[1:], capacity), 1):
-        left = bins.filter("not done")
         tasks = -(-left.count() // TASK_ITEMS)
         if not tasks:
             break
         bins = staged(left.repartition(tasks).mapInArrow(_later_round(number, capacity, margin), BINS), "bins")
-        done = done.unionByName(bins.filter("done"))
-    return done.select("sequence_id", F.inline(F.arrays_zip("pieces", "offsets"))).select(
-        "pieces.*", "sequence_id", F.col("offsets").alias("offset"))
+        done, left = bins.filter("done"), bins.filter("not done").select("filled", "parts")
+        moved = done if moved is None else moved.unionByName(done)
+    if moved is None:
+        return packed
+    places = moved.select(F.col("sequence_id").alias("into"), F.inline(F.arrays_zip("parts", "offsets"))).select(
+        "into", "parts.part", F.col("offsets").alias("shift"))
+    return packed.unionByName(pieces.filter("not done").join(places, F.col("sequence_id") == F.col("part")).select(
+        *own, F.col("into").alias("sequence_id"), (F.col("offset") + F.col("shift")).alias("offset")))

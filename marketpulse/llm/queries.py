@@ -31,7 +31,8 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of 1024 tokens."""
-    return packing.pack(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    pieces = packing.pack(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"), end_id=2)
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def token_store(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import math
 import os
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -28,7 +27,7 @@ def check(docs, tokenizer_json, capacity):
     for r in got:
         places[r.sequence_id].append((r.offset, r.length))
         total += r.length
-        assert any(r.length and zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32 for ids in want[r.doc_id])
+        assert any(r.length and ids[r.start:r.start + r.length].tobytes() == r.ids for ids in want[r.doc_id])
         assert r.length == capacity or r.piece == 0
     assert total == sum(len(ids) for own in want.values() for ids in own)
     for own in places.values():
