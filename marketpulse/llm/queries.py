@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketpulse.llm import (byte_bpe, chat, exact_dedup, language, line_dedup, near_copies, packing, quality,
-                             token_counts, token_files)
-from marketpulse.llm.tables import documents
+from marketpulse.llm import (byte_bpe, chat, exact_dedup, filter_audit, html_text, language, line_dedup, near_copies,
+                             packing, quality, token_counts, token_files, whitening)
+from marketpulse.llm.tables import documents, staged
 from marketpulse.session import work_dir
 
 
@@ -77,3 +77,30 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = language.fit_on(docs.filter(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 16 whitened components of every embedding, with how well they fit."""
+    grid = staged(whitening.on_grid(spark.read.parquet(f"{base_dir}/embeddings.parquet")), "grid")
+    model = whitening.fit(grid)
+    if model is None or not len(model.values):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values])
+    rows = whitening.whiten(grid, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       "whitened", F.get(explained, "place").alias("explained"),
+                       F.lit(model.identity_error).alias("identity_error"))
+
+
+def filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order they could run in."""
+    failed = filter_audit.failed_filters(documents(spark, base_dir))
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet")
+    return filter_audit.order_report(filter_audit.survivors(failed, labels))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = html_text.main_text(spark.read.parquet(f"{base_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
