@@ -7,25 +7,29 @@ symbol with many alerts is quadratic. Instead:
 
 1. ticks are pre-aggregated to one row per (symbol, price level) with the
    level's tick count and earliest tick, collapsing a busy symbol to its
-   distinct prices;
-2. alert limits and price levels of a symbol are put in one order (for the
-   ``above`` side by descending price, for ``below`` by ascending price, an
-   alert sorting before a level at the same price so equality never fires);
+   distinct prices, and alerts with the same limit are resolved once;
+2. limits and price levels of a symbol are put in one order (for the
+   ``above`` side by descending price, for ``below`` by ascending price, a
+   limit sorting before a level at the same price so equality never fires);
 3. a running sum of counts and a running minimum of (time, price) over that
-   order give each alert the number of crossing ticks and the first
+   order give each limit the number of crossing ticks and the first
    crossing tick in one pass.
 
-The ordered pass is partitioned by (symbol, side), and each partition holds
-a symbol's distinct price levels and alerts only.
+The order of a symbol is cut into price ranges that carry their totals over, so
+its levels are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import plain_decimal
 from ..functions.ticks import normalize_symbol
+from .running import running_totals
+
+#: Price ranges that the levels of one symbol are cut into.
+PRICE_RANGES = 64
 
 ALERT_COLUMNS = ["preference_id", "user_id", "symbol", "side", "first_event_time",
                  "first_price", "crossing_ticks"]
@@ -42,8 +46,13 @@ def alert_limits(prefs: DataFrame) -> DataFrame:
         F.col("limit").isNotNull())
 
 
-def _order_key(side, value):
-    return F.when(side == "above", -value).otherwise(value)
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """``rows`` (symbol, side, price) with ``k``, the order of their side, and ``range``, the part of the order that they lie in."""
+    spans = rows.groupBy("symbol").agg(F.min("price").alias("low"), F.max("price").alias("high"))
+    part = F.coalesce(F.try_divide(F.col("price") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0))
+    sign = F.when(F.col("side") == "above", F.lit(-1)).otherwise(F.lit(1))
+    return (rows.join(spans, "symbol").withColumns({"k": sign * F.col("price"), "range": sign * F.floor(part * PRICE_RANGES)})
+                .drop("low", "high", "price"))
 
 
 def price_alerts(prefs: DataFrame, ticks: DataFrame, order_cols: tuple[str, ...] = ()) -> DataFrame:
@@ -60,26 +69,35 @@ def price_alerts(prefs: DataFrame, ticks: DataFrame, order_cols: tuple[str, ...]
                           & F.col("symbol").isNotNull())
                    .groupBy("symbol", "price")
                    .agg(F.count(F.lit(1)).alias("n"), F.min(first).alias("first")))
-    level_rows = (levels.withColumn("side", F.explode(F.array(F.lit("above"), F.lit("below"))))
-                        .select("symbol", "side", _order_key(F.col("side"), F.col("price")).alias("k"),
-                                F.lit(1).alias("kind"), "n", "first",
-                                F.lit(None).cast("bigint").alias("preference_id"),
-                                F.lit(None).cast("bigint").alias("user_id")))
-    alert_rows = limits.select("symbol", "side", _order_key(F.col("side"), F.col("limit")).alias("k"),
-                               F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("n"),
-                               F.lit(None).cast(levels.schema["first"].dataType).alias("first"),
-                               "preference_id", "user_id")
-    w = (Window.partitionBy("symbol", "side").orderBy("k", "kind")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    run = (level_rows.unionByName(alert_rows)
-           .withColumn("crossing_ticks", F.sum("n").over(w))
-           .withColumn("first_cross", F.min("first").over(w)))
-    fired = run.where((F.col("kind") == 0) & (F.col("crossing_ticks") > 0))
-    return fired.select("preference_id", "user_id", "symbol", "side",
-                        F.col("first_cross.event_time").alias("first_event_time"),
-                        *[F.col(f"first_cross.{c}").alias(f"first_{c}") for c in order_cols],
-                        F.col("first_cross.price").alias("first_price"),
-                        F.col("crossing_ticks").cast("bigint").alias("crossing_ticks"))
+    level_rows = levels.select("symbol", "price", "n", "first", F.lit(1).alias("kind"),
+                               F.explode(F.array(F.lit("above"), F.lit("below"))).alias("side"))
+    limit_rows = limits.select("symbol", "side", F.col("limit").alias("price"), F.col("limit"), F.lit(0).alias("kind")).distinct()
+    run = running_totals(_in_ranges(level_rows.unionByName(limit_rows, allowMissingColumns=True)), ["symbol", "side"], "range",
+                         ["k", "kind"], crossing_ticks=("sum", "n"), first_cross=("min", "first"))
+    crossed = run.where((F.col("kind") == 0) & (F.col("crossing_ticks") > 0)).select("symbol", "side", "limit", "crossing_ticks", "first_cross")
+    return limits.join(crossed, ["symbol", "side", "limit"]).select(
+        "preference_id", "user_id", "symbol", "side", F.col("first_cross.event_time").alias("first_event_time"),
+        *[F.col(f"first_cross.{c}").alias(f"first_{c}") for c in order_cols],
+        F.col("first_cross.price").alias("first_price"), F.col("crossing_ticks").cast("bigint").alias("crossing_ticks"))
+
+
+def alert_notifications(users: DataFrame, prefs: DataFrame, ticks: DataFrame) -> DataFrame:
+    """One row per UTC day and user with the symbols whose alerts fired that day.
+
+    An alert fires on a day when a tick of its symbol crosses its limit, which the
+    day's highest and lowest price decide. Of a user's alerts for one symbol and
+    side only the easiest to cross counts. Preferences without an existing user
+    are left out.
+    """
+    easiest = F.when(F.col("side") == "above", F.min("limit")).otherwise(F.max("limit"))
+    wanted = alert_limits(prefs).where(F.col("user_id").isNotNull()).groupBy("user_id", "symbol", "side").agg(easiest.alias("limit"))
+    days = ticks.where(F.col("price").isNotNull()).groupBy("symbol", F.to_date("event_time").alias("date")).agg(
+        F.max("price").alias("high"), F.min("price").alias("low"))
+    crossed = F.when(F.col("side") == "above", F.col("high") > F.col("limit")).otherwise(F.col("low") < F.col("limit"))
+    fired = wanted.join(days, "symbol").where(crossed).groupBy("date", "user_id").agg(
+        F.array_sort(F.collect_set("symbol")).alias("symbols"), F.count(F.lit(1)).alias("fired_alerts"))
+    return fired.join(users.select(F.col("id").alias("user_id"), "email"), "user_id").select(
+        "date", "user_id", "email", "symbols", "fired_alerts")
 
 
 def watchlist_quotes(watchlists: DataFrame, items: DataFrame, quotes: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ while its one statistics row is replicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ZSCORE_COLUMNS = ["symbol", "event_time", "price", "window_start", "window_end",
@@ -83,3 +83,15 @@ def top_anomalies(
     top = df.orderBy(F.col("anomaly_score").desc(), "window_start", "symbol").limit(k)
     return top.select(F.col("window_start").alias("timestamp"), "symbol",
                       "anomaly_score", "anomaly_type")
+
+
+def top_by_day(stored: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest-scoring stored anomalies of every UTC day, with their ``rank`` from 1.
+
+    Ties go to the earlier window, then the smaller symbol. Spark keeps the first
+    ``k`` rows of a day in each partition before it shuffles them.
+    """
+    days = stored.withColumn("date", F.to_date("window_start"))
+    best = Window.partitionBy("date").orderBy(F.col("anomaly_score").desc(), "window_start", "symbol")
+    return days.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "date", "rank", F.col("window_start").alias("timestamp"), "symbol", "anomaly_score", "anomaly_type")

@@ -117,11 +117,15 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
 
 
 def landing_ticks(messages: DataFrame) -> DataFrame:
-    """The valid ticks as the raw table stores them, one per msg_id; landed_at is the arrival time."""
-    valid = _classified(messages, "arrival_time").where(F.col("valid")).select(
-        "msg_id", J.normalize_symbol(F.col("symbol")).alias("symbol"), "event_time",
+    """The valid ticks as the raw table stores them, one per msg_id; landed_at is the arrival time.
+
+    Rejects are dropped after the duplicates: a filter right behind the decoding
+    would be moved below it and decode every message twice.
+    """
+    ticks = _classified(messages, "arrival_time").select(
+        "msg_id", "valid", J.normalize_symbol(F.col("symbol")).alias("symbol"), "event_time",
         "price", "volume", "bid", "ask", F.col("arrival_time").alias("landed_at"))
-    return valid.dropDuplicates(["msg_id"])
+    return ticks.dropDuplicates(["msg_id"]).where("valid").drop("valid")
 
 
 def quarantine(messages: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Stored market tables are Parquet partitioned by a UTC date column. Every job
 here changes only the partitions it has to:
 
-* retention drops whole expired date partitions as folder deletes and
-  rewrites only the one partition that straddles the cut-off;
+* retention empties whole expired partitions and rewrites only those that
+  straddle the cut-off;
 * merges (daily roll-up, anomaly scores) rewrite the dates their updates
   touch, with dynamic partition overwrite.
 
@@ -43,40 +43,98 @@ def store_partitioned(rows: DataFrame, path: str, part_col: str, source_col: str
         .mode("overwrite").partitionBy(part_col).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, part_col: str, schema=None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, part_col: str, schema=None, since=None) -> DataFrame:
     """A date-partitioned stored table without its partition column.
 
     With ``schema`` (the table's declared columns) an empty table reads as
-    empty instead of failing schema inference.
+    empty instead of failing schema inference. With ``since``, only the
+    partitions from that date on are read.
     """
-    if schema is None:
-        return spark.read.parquet(path).drop(part_col)
-    full = T.StructType(list(schema.fields) + [T.StructField(part_col, T.DateType())])
-    return spark.read.schema(full).parquet(path).drop(part_col)
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(part_col, T.DateType())]))
+    rows = reader.parquet(path)
+    if since is not None:
+        rows = rows.where(F.col(part_col) >= F.lit(timing.as_instant(since).date()))
+    return rows.drop(part_col)
 
 
-def expire(spark: SparkSession, path: str, time_col: str, cutoff, part_col: str) -> int:
-    """Remove rows with ``time_col < cutoff`` from the date-partitioned table at ``path``.
+def _expired(spark: SparkSession, path: str, time_col: str, cut: dt.datetime, part_col: str) -> tuple[list[str], list[str]]:
+    """Partitions that hold only rows before ``cut``, and those that also hold later ones.
 
-    Partitions whose whole day lies before the cut-off are deleted as
-    folders; the partition holding the cut-off is rewritten with its kept
-    rows (or deleted when none are kept); later partitions and the partition
-    of NULL times are not touched. Returns the number of partitions dropped.
+    The name of a date or hour partition says which times it holds. In others,
+    such as the batches of a stream, the times of their rows are looked up.
     """
-    cut = timing.as_instant(cutoff)
     values = [v for v in W.partition_values(spark, path, part_col) if v != HIVE_NULL]
-    whole = [v for v in values
-             if timing.as_instant(v) + dt.timedelta(days=1) <= cut]
-    dropped = W.drop_partitions(spark, path, part_col, whole)
-    boundary = cut.date().isoformat()
-    if boundary in values and cut != timing.as_instant(boundary):
-        part = spark.read.parquet(path).where(F.col(part_col) == F.lit(cut.date()))
-        kept = U.retain(part, time_col, cut)
+    length = {"date": dt.timedelta(days=1), "hour": dt.timedelta(hours=1)}.get(part_col.rsplit("_", 1)[-1])
+    if length:
+        spans = [(v, timing.as_instant(v), timing.as_instant(v) + length) for v in values]
+        return [v for v, _, end in spans if end <= cut], [v for v, start, end in spans if start < cut < end]
+    t = F.col(time_col)
+    old = t < F.lit(cut)
+    parts = spark.read.schema(W.text_partition_schema(spark, path, part_col)).parquet(path).groupBy(part_col).agg(
+        F.coalesce(F.bool_and(F.coalesce(old, F.lit(False))), F.lit(False)).alias("whole"), F.bool_or(old).alias("some"))
+    found = parts.where("some").collect()
+    return [r[0] for r in found if r["whole"]], [r[0] for r in found if not r["whole"]]
+
+
+def expire(spark: SparkSession, path: str, time_col: str, cutoff, part_col: str | None = None) -> int:
+    """Remove rows with ``time_col < cutoff`` from the partitioned table at ``path``.
+
+    The table may be partitioned by date, by hour or by stream batch
+    (``part_col``, found out if not given). Partitions with expired rows only are
+    dropped whole; those that hold kept rows too are rewritten; all others and
+    the partition of NULL times are not touched. Returns the number of
+    partitions dropped.
+    """
+    cut = timing.as_instant(cutoff)
+    part_col = part_col or W.partition_column(spark, path)
+    if part_col is None:
+        return 0
+    whole, partly = _expired(spark, path, time_col, cut, part_col)
+    for value in partly:
+        rows = spark.read.schema(W.text_partition_schema(spark, path, part_col)).parquet(path).where(F.col(part_col) == value)
+        kept = U.retain(rows, time_col, cut)
         if kept.isEmpty():
-            dropped += W.drop_partitions(spark, path, part_col, [boundary])
+            whole.append(value)
         else:
             W.rewrite_partitions(spark, kept, path, part_col)
-    return dropped
+    return W.drop_partitions(spark, path, part_col, whole)
+
+
+#: The market tables with the time that their rows expire by, and the days that they are kept.
+KEPT_DAYS = {
+    "stock_raw_data": ("event_time", 7),
+    "stock_analytics": ("window_start", 30),
+    "stock_anomalies": ("window_start", 30),
+    "stock_predictions": ("event_time", 7),
+}
+
+
+def table_cleanup(spark: SparkSession, target: str, as_of, locations: dict[str, str] | None = None) -> DataFrame:
+    """Expire the old rows of all market tables below ``target`` as of ``as_of``.
+
+    ``locations`` names tables that lie elsewhere, such as those a stream
+    writes. Missing tables are skipped. Returns, for each table and date that held
+    rows before, how many rows were removed and how many are left, both counted
+    in the stored table. Running it again removes nothing.
+    """
+    use_utc(spark)
+
+    def rows_by_date(path: str, time_col: str) -> dict:
+        counts = spark.read.parquet(path).where(F.col(time_col).isNotNull()).groupBy(F.to_date(time_col).alias("date")).count()
+        return {r["date"]: r["count"] for r in counts.collect()}
+
+    report = []
+    for name, (time_col, days) in KEPT_DAYS.items():
+        path = (locations or {}).get(name, TB.table_path(target, name))
+        if not TB.path_exists(spark, path) or W.partition_column(spark, path) is None:
+            continue
+        before = rows_by_date(path, time_col)
+        expire(spark, path, time_col, timing.since(as_of, f"{days} days"))
+        after = rows_by_date(path, time_col)
+        report += [(name, date, rows - after.get(date, 0), after.get(date, 0)) for date, rows in before.items()]
+    return spark.createDataFrame(report, "table_name string, date date, rows_removed bigint, rows_kept bigint")
 
 
 def retention(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 7,
@@ -122,9 +180,10 @@ def upsert_anomalies(spark: SparkSession, base_dir: str, target: str | None = No
     return read_stored(spark, path, "window_date", TB.ANOMALIES)
 
 
-def apply_anomaly_updates(spark: SparkSession, path: str, updates: DataFrame) -> None:
+def apply_anomaly_updates(spark: SparkSession, path: str, updates: DataFrame, window: str = "1 minute") -> None:
     """Merge ``updates`` (window_start, symbol, anomaly_score, anomaly_type)
-    into the stored anomaly table at ``path``, rewriting touched dates only."""
+    into the stored anomaly table at ``path``, rewriting touched dates only.
+    New rows get windows of the length ``window``."""
     updates = updates.withColumn("window_date", F.to_date("window_start"))
     dates = _touched_dates(updates, "window_date")
     if not dates:
@@ -132,7 +191,7 @@ def apply_anomaly_updates(spark: SparkSession, path: str, updates: DataFrame) ->
     full = T.StructType(list(TB.ANOMALIES.fields) + [T.StructField("window_date", T.DateType())])
     stored = (spark.read.schema(full).parquet(path)
                    .where(F.col("window_date").isin(dates)).drop("window_date"))
-    merged = U.merge_score_type(stored, updates.drop("window_date"))
+    merged = U.merge_score_type(stored, updates.drop("window_date"), window)
     W.rewrite_partitions(spark, merged.withColumn("window_date", F.to_date("window_start")),
                          path, "window_date")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import timing
+from ..operators import bars as B
 from ..operators import features as FE
 from ..operators import iforest as IF
 from ..operators import price_model as PM
@@ -195,3 +196,48 @@ def price_predict(spark: SparkSession, base_dir: str, as_of=AS_OF, version: str
         price_model_fit(spark, base_dir, as_of, version=version, target=models)
     model = PM.load(models, version)
     return PM.predict(model, bars_since(spark, base_dir, timing.since(as_of, lookback)))
+
+
+def next_prices(bars: DataFrame) -> DataFrame:
+    """Each bar with the mean price of the next bar of its symbol as ``label``, and that bar's start as ``next_start``.
+
+    Bars without a price are left out, and so is a symbol's last bar. A NULL volume
+    or deviation becomes 0.
+    """
+    features = [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in PM.FEATURES]
+    priced = bars.where(F.col("avg_price").isNotNull()).select(
+        "symbol", "window_start", F.col("avg_price").alias("label"), F.struct("window_start", *features).alias("bar"))
+    pairs = FE.previous_value(priced, "symbol", "window_start", "bar", day=F.to_date("window_start"))
+    return pairs.where(F.col("_prev").isNotNull()).select("symbol", "_prev.*", "label", F.col("window_start").alias("next_start"))
+
+
+def forecast_errors(forecasts: DataFrame) -> DataFrame:
+    """Root mean squared and mean absolute error of the forecasts, and of forecasting the price of the bar itself."""
+    errors = []
+    for name, forecast in (("model", "predicted_price"), ("no_change", "avg_price")):
+        error = F.col(forecast) - F.col("actual_price")
+        errors += [F.sqrt(F.avg(error * error)).alias(f"{name}_rmse"), F.avg(F.abs(error)).alias(f"{name}_mae")]
+    return forecasts.agg(F.count(F.lit(1)).alias("forecasts"), *errors)
+
+
+def price_model_backtest(spark: SparkSession, base_dir: str, cutoff="2025-03-25 00:00:00", version: str = PM.MODEL_VERSION,
+                         max_depth: int = 10, target: str | None = None) -> DataFrame:
+    """Forecasts of each later bar's next price by a price model trained on earlier bars.
+
+    The model trains on bars whose next bar starts before ``cutoff`` and forecasts
+    those that start at or after it, so nothing it learns from lies in the time
+    that it is tested on. It is saved under its ``version`` below ``target``, beside
+    the forecasts and their errors.
+    """
+    use_utc(spark)
+    target = target or work_dir(spark, "backtest")
+    split = F.lit(timing.as_instant(cutoff))
+    with W.staged(spark, next_prices(B.window_stats(ticks(spark, base_dir)))) as pairs:
+        model = PM.fit(pairs.where(F.col("next_start") < split), max_depth=max_depth)
+        PM.save(model, target, version)
+        forecasts = model.transform(pairs.where(F.col("window_start") >= split)).select(
+            "symbol", "window_start", F.col("label").alias("actual_price"), "predicted_price", "avg_price")
+        forecasts.write.mode("overwrite").parquet(f"{target}/forecasts")
+    forecasts = spark.read.parquet(f"{target}/forecasts")
+    forecast_errors(forecasts).write.mode("overwrite").parquet(f"{target}/errors")
+    return forecasts.drop("avg_price")

@@ -19,7 +19,7 @@ from ..operators import anomalies as A
 from ..operators import bars as B
 from ..operators.summary import latest_fetch
 from ..session import use_utc
-from ..sources.tables import read_table
+from ..sources.tables import ANOMALIES, read_table, table_path
 from .bars import (DAILY_SUMMARY_SQL, TICK_COLUMNS, WINDOW_STATS_SQL, ZSCORE_ANOMALIES_SQL,
                    daily_summary, ticks)
 
@@ -150,11 +150,24 @@ def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _labelled(anomalies: DataFrame) -> DataFrame:
+    return anomalies.withColumns({"score_label": N.fixed_text(F.col("anomaly_score"), 1),
+                                  "time_label": F.date_format("timestamp", "yyyy-MM-dd HH:mm")})
+
+
 def anomaly_labels(anomalies: DataFrame) -> DataFrame:
     """Report columns of top anomalies: the score to one place and the time to the minute."""
-    return anomalies.select(
-        "symbol", "anomaly_type", N.fixed_text(F.col("anomaly_score"), 1).alias("score_label"),
-        F.date_format("timestamp", "yyyy-MM-dd HH:mm").alias("time_label"))
+    return _labelled(anomalies).select("symbol", "anomaly_type", "score_label", "time_label")
+
+
+def anomaly_report(spark: SparkSession, target: str, k: int = 10) -> DataFrame:
+    """The ``k`` highest anomalies of each day in the stored anomaly table below ``target``, with report labels.
+
+    The scores are those that the jobs stored, whichever job wrote them last.
+    """
+    use_utc(spark)
+    stored = spark.read.schema(ANOMALIES).parquet(table_path(target, "stock_anomalies"))
+    return _labelled(A.top_by_day(stored, k))
 
 
 def top_anomalies_symbol(spark: SparkSession, base_dir: str, symbol: str | None = None,

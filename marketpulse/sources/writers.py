@@ -22,6 +22,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import checkpoint_root
 from .tables import path_exists
@@ -84,8 +85,13 @@ def rewrite_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col
     :func:`drop_partitions` for removals.
     """
     with staged(spark, rows) as new:
-        (balanced(new, part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part_col).parquet(path))
+        replace_partitions(new, path, part_col)
+
+
+def replace_partitions(rows: DataFrame, path: str, part_col: str) -> None:
+    """:func:`rewrite_partitions` for rows that are not read from the table at ``path``."""
+    (balanced(rows, part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(part_col).parquet(path))
 
 
 def merge_by_key(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
@@ -118,8 +124,8 @@ def drop_partitions(spark: SparkSession, path: str, part_col: str, values: list)
     values = [v for v in values if v is not None]
     if not values or not path_exists(spark, path):
         return 0
-    schema = spark.read.parquet(path).schema
-    data = [f for f in schema.fields if f.name != part_col]
+    schema = text_partition_schema(spark, path, part_col)
+    data = schema.fields[:-1]
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in data)
     name = f"marketpulse_expire_{uuid.uuid4().hex[:12]}"
@@ -136,6 +142,24 @@ def drop_partitions(spark: SparkSession, path: str, part_col: str, values: list)
     return len(values)
 
 
+def text_partition_schema(spark: SparkSession, path: str, part_col: str) -> T.StructType:
+    """Columns of the table at ``path`` with its partition column last, as text.
+
+    Spark would guess a type from the folder names, and an hour read as a
+    timestamp is written back under another name.
+    """
+    data = [f for f in spark.read.parquet(path).schema.fields if f.name != part_col]
+    return T.StructType([*data, T.StructField(part_col, T.StringType())])
+
+
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column that the table at ``path`` is partitioned by; None if it is not."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    folders = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    return next((f.getPath().getName().split("=")[0] for f in folders if "=" in f.getPath().getName()), None)
+
+
 def partition_values(spark: SparkSession, path: str, part_col: str) -> list[str]:
     """Values of ``part_col`` that have a partition folder at ``path``."""
     jvm = spark.sparkContext._jvm

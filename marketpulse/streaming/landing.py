@@ -55,8 +55,9 @@ def read_raw_store(spark: SparkSession, path: str, part_col: str = "event_hour")
 
 def merge_ticks(spark: SparkSession, updates: DataFrame, path: str, part_col: str = "event_hour",
                 by_arrival: bool = False) -> None:
-    """Last-write-wins merge of ``decode.landing_ticks`` rows into the raw store at ``path``."""
-    rows = updates.withColumn("seq", F.lit(None).cast("bigint")).select(*RAW_TICKS.fieldNames())
+    """Last-write-wins merge of ``decode.landing_ticks`` or ``landed_ticks`` rows into the raw store at ``path``."""
+    absent = {c: F.lit(None).cast("bigint") for c in ("seq", "msg_id") if c not in updates.columns}
+    rows = updates.withColumns(absent).select(*RAW_TICKS.fieldNames())
     parts = [r[0] for r in rows.select(_partition(part_col)).distinct().collect()]
     if not parts:
         return
