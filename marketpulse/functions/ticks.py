@@ -37,13 +37,17 @@ def parse_as_element(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
-def only_element(parsed: Column) -> Column:
-    """The VARIANT of a text that is one JSON value and nothing else, else NULL.
+def only_element(text: Column, parsed: Column) -> Column:
+    """The VARIANT of ``text`` if it is one JSON value and nothing else, else NULL; ``parsed`` is its :func:`parse_as_element`.
 
     The parser stops behind the first value of a text. As the only element of
-    an array, a value with anything behind it is a syntax error or not alone.
+    an array, a value with anything behind it is a syntax error or not alone,
+    unless a bracket behind it closes the array first. An object followed by a
+    bracket is therefore parsed again as a member of an object.
     """
-    return F.when(F.variant_get(parsed, "$[1]", "variant").isNull(), F.variant_get(parsed, "$[0]", "variant"))
+    as_member = F.try_parse_json(F.concat(F.lit('{"_": '), text, F.lit("}")))
+    alone = F.when(text.rlike(r"\}\s*\]"), as_member.isNotNull()).otherwise(F.lit(True))
+    return F.when(F.variant_get(parsed, "$[1]", "variant").isNull() & alone, F.variant_get(parsed, "$[0]", "variant"))
 
 
 def field(obj: Column, key: str) -> Column:
@@ -68,7 +72,8 @@ def is_string_type(t: Column) -> Column:
 
 
 def is_integer_type(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    """Whole numbers of up to 64 bits, written without a fraction (``3.0`` and longer numbers are decimals)."""
+    return t.isin(*_INTEGER_TYPES)
 
 
 def is_number_type(t: Column) -> Column:

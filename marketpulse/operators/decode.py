@@ -33,7 +33,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
     """
     df = messages.withColumn("_text", J.payload_text(F.col("payload")))
     df = df.withColumn("_array", J.parse_as_element(F.col("_text")))
-    df = df.withColumn("_parsed", J.only_element(F.col("_array")))
+    df = df.withColumn("_parsed", J.only_element(F.col("_text"), F.col("_array")))
     df = df.withColumn("_obj", J.object_or_null(F.col("_text"), F.col("_parsed")))
     df = df.withColumns({f"_v_{k}": J.field(F.col("_obj"), k) for k in J.TICK_KEYS})
     return df.withColumns({f"_t_{k}": J.json_type(F.col(f"_v_{k}")) for k in J.TICK_KEYS})
@@ -106,7 +106,9 @@ def validate_ticks(messages: DataFrame) -> DataFrame:
     """Strict decode: one row per distinct msg_id, valid or rejected with a reason.
 
     Reasons, first that applies: ``not_json``, ``missing_key``,
-    ``bad_timestamp``, ``bad_type``. An explicit null measure is valid.
+    ``bad_timestamp``, ``bad_type``. An explicit null measure is valid. A volume
+    is a whole number of up to 64 bits, written without a fraction. An object that
+    repeats a key says two things at once and counts as ``not_json``.
     Rejected rows carry NULL fields. Replayed copies of a message are
     identical, so any one of them stands for the message; the deduplication
     runs after decoding so that the shuffle carries the small decoded row, not
@@ -152,14 +154,15 @@ def normalize_quotes(quotes: DataFrame, keys: dict[str, str] | None = None) -> D
 
     A quote is kept only when its body is a JSON object whose price, volume,
     bid and ask values are all present and convert: prices as decimal
-    numbers, volume as a whole number written with digits only. The symbol
-    is the one that was asked for, not the one in the body. Quotes are not
-    deduplicated.
+    numbers, volume as a whole number written with digits only, both without
+    blanks around them. The symbol is the one that was asked for, not the one in
+    the body. Quotes are not deduplicated.
     """
     keys = {**DEFAULT_QUOTE_KEYS, **(keys or {})}
-    body = F.from_json(F.col("body"), "map<string,string>")
-    df = quotes.withColumn("_m", F.when(F.col("body").rlike(r"^\s*\{"), body))
-    raw = {k: F.trim(F.col("_m").getItem(keys[k])) for k in ("price", "volume", "bid", "ask")}
+    df = quotes.withColumn("_array", J.parse_as_element(F.col("body")))
+    df = df.withColumn("_object", J.object_or_null(F.col("body"), J.only_element(F.col("body"), F.col("_array"))))
+    df = df.withColumn("_m", F.try_variant_get("_object", "$", "map<string,string>"))
+    raw = {k: F.col("_m").getItem(keys[k]) for k in ("price", "volume", "bid", "ask")}
 
     def decimal(text):
         return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))

@@ -109,3 +109,31 @@ def test_quarantine_holds_every_reject_with_its_payload(spark, odd):
     assert rejects and held.keys() == rejects.keys()
     assert all(held[i].reason == rejects[i] for i in rejects)
     assert all(held[i].payload is not None for i in rejects if rejects[i] != "not_json")
+
+
+# Made-up texts around a good message, each with the reason that it is rejected for.
+GOOD = '{"symbol": "A", "timestamp": "2025-03-03T09:30:00", "price": 1.5, "volume": %s, "bid": 1.4, "ask": 1.6}'
+TEXTS = [
+    (GOOD % "3", None), (" " + GOOD % "3" + "\n", None), (GOOD % "9223372036854775807", None), (GOOD % "null", None),
+    (GOOD % '3, "more": [{"a": 1}], "text": "}]"', None),
+    (GOOD % "3" + "]", "not_json"), (GOOD % "3" + "] trailing", "not_json"), (GOOD % "3" + "]}", "not_json"),
+    (GOOD % "3" + "}", "not_json"), (GOOD % "3" + ", {}", "not_json"), (GOOD % "3" + "\n ] , [ {}", "not_json"),
+    (GOOD % '3, "volume": 4', "not_json"),
+    (GOOD % "3.0", "bad_type"), (GOOD % "3e0", "bad_type"), (GOOD % "12345678901234567890", "bad_type"), (GOOD % "9223372036854775808", "bad_type"),
+]
+
+
+def test_only_whole_messages_with_whole_volumes_are_valid(spark):
+    rows = spark.createDataFrame([(i, t.encode()) for i, (t, _) in enumerate(TEXTS)], "msg_id bigint, payload binary")
+    checked = {r.msg_id: r for r in D.validate_ticks(rows).collect()}
+    assert [checked[i].reason for i in range(len(TEXTS))] == [reason for _, reason in TEXTS]
+    assert [checked[i].volume for i in range(5)] == [3, 3, 9223372036854775807, None, 3]
+
+
+def test_quotes_are_read_strictly(spark):
+    """Made-up quote bodies; only the first and the last are usable."""
+    quote = '{"05. price": "%s", "06. volume": "%s", "08. bid price": "1", "09. ask price": "2"}'
+    bodies = [quote % ("1.5", "12"), quote % ("1.5", "12") + "x", quote % ("1.5", "12") + "]", quote % ("1.5", " 12 "), quote % (" 1.5", "12"),
+              quote % ("1.5", "+12"), None, "{}", "[]", quote % (".5", "0012")]
+    rows = spark.createDataFrame([(i, "A", None, b) for i, b in enumerate(bodies)], "quote_id bigint, symbol string, fetched_at timestamp, body string")
+    assert {r.quote_id: (r.price, r.volume) for r in D.normalize_quotes(rows).collect()} == {0: (1.5, 12), 9: (0.5, 12)}
