@@ -22,9 +22,9 @@ from ..operators import summary as S
 from ..session import use_utc, work_dir
 from ..sources import tables as TB
 from ..sources import writers as W
-from ..streaming import landing as L
 from . import maintenance as MT
 from . import models as MD
+from . import stored_bars as SB
 from .serving import AS_OF, bars_since
 
 
@@ -40,6 +40,14 @@ def anomaly_model_job(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int
     model = MD.fit_forest(MD.intraday_training(spark, base_dir, as_of, days), MD.INTRADAY,
                           ["window_start"], f"{target}/models/forest")
     recent = MD.intraday_recent(spark, base_dir, as_of, lookback)
+    return score_anomalies(spark, model, recent, target)
+
+
+def score_anomalies(spark: SparkSession, model: MD.ForestModel, recent: DataFrame, target: str) -> DataFrame:
+    """Score intraday feature rows, label the flagged ones and upsert them into the stored anomaly table below ``target``.
+
+    Returns one row per scored symbol: bars scored and bars flagged (zero included).
+    """
     scored = model.score(recent, ["window_start"])
     with W.staged(spark, scored.select("symbol", "window_start", "is_anomaly", "anomaly_score")) as s:
         labels = FE.label_intraday(recent).select("symbol", "window_start", "anomaly_type")
@@ -94,10 +102,12 @@ def _period_merge(spark: SparkSession, daily_path: str, period_path: str, day: d
 
 def daily_job(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:00:00",
               target: str | None = None, train_models: bool = True) -> DataFrame:
-    """The daily batch for ``as_of``: load history, roll up yesterday, merge
-    summaries, train the models and expire old rows. Safe to rerun.
+    """The daily batch for ``as_of``: load history and new ticks, roll up yesterday,
+    merge summaries, train the models, score yesterday and expire old rows.
 
-    Returns (step, table, rows) for each stored table after the run.
+    Every run takes up the ticks that landed since the last one, on whatever day
+    they were traded. Models train on the stored bars, which outlive the ticks.
+    Safe to rerun. Returns (step, table, rows) for each stored table after the run.
     """
     use_utc(spark)
     target = (target or work_dir(spark, "daily_job")).rstrip("/")
@@ -106,7 +116,7 @@ def daily_job(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:00:00",
     weekly_path = TB.table_path(target, "weekly_summary")
     period_path = TB.table_path(target, "period_summary")
     raw_path = TB.table_path(target, "stock_raw_data")
-    anomalies_path = TB.table_path(target, "stock_anomalies")
+    month_ago = timing.days_before(as_of, 30)
 
     # 1. History: new (symbol, date) keys only, daily and weekly.
     W.append_new_keys(spark, S.first_fetch(history, "daily").select(*B.OHLCV_COLUMNS), daily_path,
@@ -114,33 +124,35 @@ def daily_job(spark: SparkSession, base_dir: str, as_of="2025-03-28 00:00:00",
     W.append_new_keys(spark, S.first_fetch(history, "weekly").select(*B.OHLCV_COLUMNS), weekly_path,
                       ["symbol", "date"])
 
-    # 2. Yesterday's ticks rolled up and merged into the daily summary; the
-    #    week and month holding yesterday are recomputed in place.
-    if not TB.path_exists(spark, raw_path):
-        L.load_raw_store(TB.read_table(spark, base_dir, "landed_ticks"), raw_path, "event_date")
+    # 2. New ticks join the raw ticks and the minute bars. Yesterday's are rolled
+    #    up and merged into the daily summary; the week and month holding
+    #    yesterday are recomputed in place.
+    new = SB.pending_ticks(spark, TB.read_table(spark, base_dir, "landed_ticks"), target, month_ago)
+    if new is not None:
+        SB.add_batch(spark, new, target)
     yesterday = timing.days_before(as_of, 1)
-    raw = MT.read_stored(spark, raw_path, "event_date", TB.LANDED_TICKS)
+    raw = MT.read_stored(spark, raw_path, "event_date", TB.LANDED_TICKS, since=yesterday)
     rollup = MT.daily_rollup(raw.select("symbol", "event_time", "price", "volume"), yesterday)
     MT.merge_daily(spark, daily_path, rollup, yesterday)
     _period_merge(spark, daily_path, period_path, yesterday)
 
-    # 3. Models: intraday forests and the price regressor.
+    # 3. Models: the intraday forests flag yesterday's anomalies, the price model predicts its bars.
+    if train_models:
+        bars, recent = SB.stored_bars(spark, target, month_ago), SB.stored_bars(spark, target, yesterday)
+        forest = MD.fit_forest(FE.intraday_features(bars), MD.INTRADAY, ["window_start"], f"{target}/models/forest")
+        score_anomalies(spark, forest, FE.intraday_features(recent), target)
+        model = PM.fit(PM.training_bars(bars), weight="tick_count")
+        PM.save(model, f"{target}/models")
+        predictions = PM.predict(model, recent).withColumn("event_date", F.to_date("event_time"))
+        W.replace_partitions(predictions, TB.table_path(target, "stock_predictions"), "event_date")
+
+    # 4. Retention: 7 days of raw ticks and predictions, 30 days of bars and anomalies.
+    MT.table_cleanup(spark, target, as_of)
+    SB.expire_bars(spark, target, timing.since(as_of, "30 days"))
+
+    tables = [("history", "daily_summary"), ("history", "weekly_summary"), ("rollup", "period_summary"),
+              ("ticks", "stock_raw_data"), ("ticks", "stock_analytics")]
     if train_models:
-        MD.fit_forest(MD.intraday_training(spark, base_dir, as_of), MD.INTRADAY, ["window_start"],
-                      f"{target}/models/forest")
-        MD.price_model_fit(spark, base_dir, as_of, target=f"{target}/models")
-
-    # 4. Retention: 7 days of raw ticks, 30 days of anomalies.
-    MT.expire(spark, raw_path, "event_time", timing.since(as_of, "7 days"), "event_date")
-    if TB.path_exists(spark, anomalies_path):
-        MT.expire(spark, anomalies_path, "window_start", timing.since(as_of, "30 days"), "window_date")
-
-    counts = [
-        ("history", "daily_summary", spark.read.schema(TB.SUMMARY).parquet(daily_path).count()),
-        ("history", "weekly_summary", spark.read.parquet(weekly_path).count()),
-        ("rollup", "period_summary", spark.read.parquet(period_path).count()),
-        ("retention", "stock_raw_data",
-         MT.read_stored(spark, raw_path, "event_date", TB.LANDED_TICKS).count()),
-    ]
+        tables += [("models", "stock_anomalies"), ("models", "stock_predictions")]
+    counts = [(step, name, spark.read.parquet(TB.table_path(target, name)).count()) for step, name in tables]
     return spark.createDataFrame(counts, "step string, table string, rows bigint")
-

@@ -98,7 +98,7 @@ def pending_ticks(spark: SparkSession, landed: DataFrame, target: str, since) ->
     Days are compared by their number of ticks for windows from ``since`` on, so
     nothing but two columns is read of what was loaded before.
     """
-    start = timing.as_instant(since)
+    start = timing.window_ceil(timing.as_instant(since), "1 minute")
     day = F.to_date("landed_at").alias("landed_date")
     there = landed.where(F.col("event_time") >= F.lit(start)).groupBy(day).agg(F.count(F.lit(1)).alias("ticks"))
     if TB.path_exists(spark, moments_path(target)):
