@@ -20,20 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from marketpulse.llm.encoding import library_encoder, text_slices
+from marketpulse.llm.encoding import byte_characters, library_encoder, text_slices
 from marketpulse.session import ship_package
 
 #: The split pattern published with the rank files.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: itself where printable, else one from 256 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def read_ranks(text: str) -> list[bytes]:
     """The byte strings of a rank file, by id."""
     pairs = (line.split() for line in text.splitlines() if line)

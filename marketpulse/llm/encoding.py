@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -42,31 +43,37 @@ class ChunkEncoder:
     """Encodes texts through a bounded table of chunks seen before.
 
     ``encode_chunks`` gives the ids of each of a list of chunks. The table is
-    started anew when it holds ``most_chunks`` chunks, which bounds its memory.
+    started anew when it holds ``most_chunks`` chunks or ``most_chars``
+    characters, which bounds its memory also where a chunk is a whole passage.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]],
-                 chunks: re.Pattern, most_chunks: int = 700_000):
-        self._encode_chunks, self._split, self._most = encode_chunks, chunks.findall, most_chunks
+    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]], chunks: re.Pattern,
+                 most_chunks: int = 700_000, most_chars: int = 20_000_000):
+        self._encode_chunks, self._split, self._most, self._most_chars = encode_chunks, chunks.findall, most_chunks, most_chars
         self._clear()
 
     def _clear(self) -> None:
         self._slots: dict[str, int] = {}
-        self._ids, self._starts = array("I"), array("q", [0])
+        self._ids, self._starts, self._chars = array("I"), array("q", [0]), 0
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the number of ids of each text."""
         parts = [self._split(t) for t in texts]
-        chunks = [c for p in parts for c in p]
-        if len(self._slots) > self._most:
+        chunks = list(chain.from_iterable(parts))
+        if len(self._slots) > self._most or self._chars > self._most_chars:
             self._clear()
-        new = list(set(chunks).difference(self._slots))
-        for chunk, ids in zip(new, self._encode_chunks(new) if new else ()):
-            self._slots[chunk] = len(self._slots)
-            self._ids.extend(ids)
-            self._starts.append(len(self._ids))
-        slots = np.fromiter(map(self._slots.__getitem__, chunks), np.int64, len(chunks))
-        starts = np.array(self._starts, np.int64)
+        slots = np.fromiter(map(self._slots.get, chunks, repeat(-1)), np.int64, len(chunks))
+        unknown = np.flatnonzero(slots < 0)
+        if len(unknown):
+            missing = [chunks[i] for i in unknown.tolist()]
+            new = list(dict.fromkeys(missing))
+            self._chars += sum(map(len, new))
+            for chunk, ids in zip(new, self._encode_chunks(new)):
+                self._slots[chunk] = len(self._slots)
+                self._ids.extend(ids)
+                self._starts.append(len(self._ids))
+            slots[unknown] = np.fromiter(map(self._slots.__getitem__, missing), np.int64, len(missing))
+        starts = np.frombuffer(self._starts, np.int64).copy()
         first, size = starts[slots], starts[slots + 1] - starts[slots]
         ends = np.cumsum(size)
         total = int(ends[-1]) if len(ends) else 0
@@ -77,6 +84,18 @@ class ChunkEncoder:
         return ids, at[bounds[1:]] - at[bounds[:-1]]
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte: itself where printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
+def _is_latin(word: str) -> bool:
+    """Only Latin letters up to U+024F, without the one whose small letter is two characters."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word)
+
+
 @functools.lru_cache(maxsize=1)
 def library_encoder(tokenizer_json: str, spaced: bool) -> ChunkEncoder:
     """A chunk encoder over a tokenizer of the ``tokenizers`` library, without added special tokens.
@@ -88,14 +107,20 @@ def library_encoder(tokenizer_json: str, spaced: bool) -> ChunkEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     tokenizer = Tokenizer.from_str(tokenizer_json)
     model = tokenizer.model
+    of_byte = dict(enumerate(byte_characters()))
+    space = of_byte[ord(" ")]
+
+    def written(word: str) -> str:
+        """A word as a byte-level vocabulary writes it: a character for each byte."""
+        return word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(of_byte)
 
     def encode_chunks(new: list[str]) -> list[Sequence[int]]:
-        # ASCII letters, also behind a space, are one piece and need no splitting or normalising.
+        # Latin letters, also behind a space, are one piece and need no splitting or normalising but for their case.
         plain = [c.removeprefix(" ") if spaced else c for c in new]
-        whole = [w.isascii() and w.isalpha() for w in plain]
+        whole = [_is_latin(w) for w in plain]
         rest = iter(tokenizer.encode_batch_fast([c for c, one in zip(new, whole) if not one], add_special_tokens=False))
-        return [[t.id for t in model.tokenize(c.replace(" ", "\u0120") if spaced else c.lower())] if one else next(rest).ids
-                for c, one in zip(new, whole)]
+        return [[t.id for t in model.tokenize((space if len(w) < len(c) else "") + written(w if spaced else w.lower()))] if one
+                else next(rest).ids for c, w, one in zip(new, plain, whole)]
 
     return ChunkEncoder(encode_chunks, SPACED_CHUNKS if spaced else BARE_CHUNKS)
 
