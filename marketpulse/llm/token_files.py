@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpulse.llm.encoding import library_encoder, text_slices
-from marketpulse.llm.tables import staged
+from marketpulse.llm.tables import staging
 from marketpulse.session import ship_package
 
 LONGEST_CODE = 18
@@ -137,11 +137,10 @@ def token_ids(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids"):
-            own = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(own) > len(total):
-                own, total = total, own
-            total[:len(own)] += own
+        own = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"))
+        if len(own) > len(total):
+            own, total = total, own
+        total[:len(own)] += own
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used], pa.int64())], ["id", "n"])
 
@@ -179,15 +178,15 @@ def write_tokens(ids: DataFrame, path: str) -> None:
 
     Nulls come first and rows that repeat a doc_id stay next to each other.
     """
-    ids = staged(ids, "token-ids")
-    # At most one row per id of the vocabulary reaches the driver.
-    found = ids.mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
-    counts[found["id"].to_numpy(np.int64)] = found["n"]
-    lengths = code_lengths(counts)
-    ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").mapInArrow(_blocks(lengths), BLOCK).write.parquet(f"{path}/blocks")
-    table = ids.sparkSession.createDataFrame([(lengths.tobytes(),)], "code_lengths binary")
-    table.write.parquet(f"{path}/codes")
+    with staging(ids, "token-ids") as ids:
+        # At most one row per id of the vocabulary reaches the driver.
+        found = ids.mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+        counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
+        counts[found["id"].to_numpy(np.int64)] = found["n"]
+        lengths = code_lengths(counts)
+        ids.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").mapInArrow(_blocks(lengths), BLOCK) \
+            .write.parquet(f"{path}/blocks")
+        ids.sparkSession.createDataFrame([(lengths.tobytes(),)], "code_lengths binary").write.parquet(f"{path}/codes")
 
 
 def _decoded(lengths: np.ndarray):
@@ -197,12 +196,10 @@ def _decoded(lengths: np.ndarray):
             for row in batch.to_pylist():
                 ids = decode_ids(row["bits"], row["checkpoints"], sum(row["lengths"]), table).astype("<u4")
                 ends = np.cumsum(row["lengths"], dtype=np.int64)
-                n = len(ends)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["part"]] * n, pa.int32()), pa.array([row["block"]] * n, pa.int32()),
-                     pa.array(row["doc_ids"], pa.int64()), pa.array(ends - row["lengths"]),
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + ends - row["lengths"], pa.int64()),
                      pa.array([ids[e - k:e].tobytes() for k, e in zip(row["lengths"], ends)], pa.binary())],
-                    ["part", "block", "doc_id", "place", "ids"])
+                    ["doc_id", "start", "ids"])
     return run
 
 
@@ -217,8 +214,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before_part"))
     before = sizes.join(parts, "part").select("part", "block", (
         F.col("before_part") + F.sum("n").over(Window.partitionBy("part").orderBy("block")) - F.col("n")).alias("before"))
-    docs = blocks.mapInArrow(_decoded(lengths), "part int, block int, doc_id long, place long, ids binary")
-    return docs.join(before, ["part", "block"]).select("doc_id", (F.col("before") + F.col("place")).alias("start"), "ids")
+    # Blocks are joined as they are stored: decoded they would be several times as large.
+    return blocks.join(before, ["part", "block"]).mapInArrow(_decoded(lengths), "doc_id long, start long, ids binary")
 
 
 def token_digests(tokens: DataFrame) -> DataFrame:
