@@ -16,8 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketpulse.llm.tables import staged
-
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 20
@@ -103,7 +101,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "places", F.struct(F.lit(0).cast("long").alias("n"), F.lit(-WINDOW).alias("last")),
         lambda seen, i: F.struct((seen["n"] + F.least(F.lit(WINDOW), i - seen["last"])).alias("n"), i.alias("last")),
         lambda seen: seen["n"])
-    return places.select("*", F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words")).drop("places")
+    measures = [c for c in places.columns if c not in ("row", "places")]
+    # A generator's output is computed once for each row. The optimizer would move a filter on plain columns below
+    # the projections and compute each measure again for every use of it.
+    return places.select("row", F.inline(F.array(F.struct(
+        *measures, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words")))))
 
 
 def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -124,13 +126,8 @@ def judged(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES)
 
 
 def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows whose text passes, with their own columns.
-
-    The verdicts are written before the filter reads them. Spark would otherwise
-    move the filter below the projections and compute each measure again for
-    every use of it.
-    """
-    return staged(judged(docs, text).select("row", "kept"), "verdicts").filter("kept").select("row.*")
+    """The rows whose text passes, with their own columns."""
+    return judged(docs, text).filter("kept").select("row.*")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -38,3 +38,13 @@ def test_clean_text_stays_and_junk_goes(spark):
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
     assert sorted(r.id for r in kept.collect()) == [0, 4]
+
+
+def test_a_filter_on_the_verdict_computes_no_measure_twice(docs):
+    """Measures repeated below a filter would make the plan many times as long, and the query never end."""
+    def length(rows):
+        return len(rows._jdf.queryExecution().optimizedPlan().toString())
+
+    report = quality.quality_report(docs)
+    assert length(report.where("kept")) < 1.2 * length(report)
+    assert report.where("kept").count() == sum(r.kept for r in report.collect())
