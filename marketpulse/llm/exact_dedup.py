@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpulse.llm.tables import staged
@@ -121,6 +121,11 @@ def _suspects(prints: DataFrame, count: int) -> DataFrame:
         marked, "doc_id long, digest binary")
 
 
+def _normalised() -> Column:
+    """The column ``text`` as :func:`squeezed` gives it."""
+    return F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " ")
+
+
 def copies(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, keep_id, group_size, kept and digest (SHA-256 of the normalised text).
 
@@ -133,7 +138,9 @@ def copies(docs: DataFrame) -> DataFrame:
     suspects = _suspects(prints, prints.count())
     verified = texts.join(suspects.select(F.col("doc_id").alias("id"), "digest").distinct(),
                           F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "doc_id", "digest", F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " ").alias("text"))
+        "doc_id", "digest", _normalised().alias("text"))
+    # Rows that share a doc_id, or have none, also met each other's digests.
+    verified = verified.filter(F.col("digest") == F.unhex(F.sha2("text", 256)))
     groups = verified.groupBy("digest", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     groups = groups.filter("group_size > 1").select(F.col("digest").alias("of"), "keep_id", "group_size")
     found = prints.join(groups, prints["digest"] == groups["of"], "left")
@@ -143,10 +150,17 @@ def copies(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows that stay, with their own columns; one row of those that repeat a doc_id and text."""
-    kept = copies(docs).filter("kept").select(F.col("doc_id").alias("__kept_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept_id"]), "left_semi")
-    return rows.dropDuplicates(["doc_id", "text"])
+    """The rows that stay, with their own columns; one row of those that repeat a doc_id and text.
+
+    Rows with a doc_id are joined by it and stay so arranged for the removal of
+    repeated rows, so their texts travel once. The others are found by digest.
+    """
+    kept = copies(docs).filter("kept").select(F.col("doc_id").alias("__kept_id"), "digest")
+    numbered = docs.join(kept.select("__kept_id").distinct(), docs["doc_id"] == kept["__kept_id"], "left_semi")
+    digest = F.unhex(F.sha2(_normalised(), 256))
+    alone = kept.filter("__kept_id is null").select(F.col("digest").alias("__digest")).distinct()
+    others = docs.filter("doc_id is null").join(alone, digest == alone["__digest"], "left_semi")
+    return numbered.dropDuplicates(["doc_id", "text"]).unionByName(others.dropDuplicates(["text"]))
 
 
 def copy_report(docs: DataFrame) -> DataFrame:

@@ -51,3 +51,16 @@ def test_suspects_found_by_chance_are_not_copies(spark):
     docs = spark.createDataFrame([(i, f"text {i % 40}") for i in range(200)], "doc_id long, text string")
     got = exact_dedup.copies(docs).collect()
     assert all(r.keep_id == r.doc_id % 40 and r.group_size == 5 for r in got)
+
+
+def test_rows_without_a_number(spark):
+    """A copy without a number goes where a numbered one stays; of several such rows one stays."""
+    rows = [(1, "a b"), (None, "a  b"), (None, "c"), (None, "c"), (2, "d"), (2, "d")]
+    kept = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, kept.collect())) == ["Row(doc_id=1, text='a b')", "Row(doc_id=2, text='d')", "Row(doc_id=None, text='c')"]
+
+
+def test_repeated_numbers_with_other_texts(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (2, "b"), (3, "c")]
+    got = exact_dedup.copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size) for r in got) == [(1, 1, 2), (1, 1, 2), (2, 1, 2), (2, 1, 2), (3, 3, 1)]
