@@ -203,7 +203,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                     .join(sets.select(F.col("id").alias("node"), "n"), "node"), "candidates")
     # A group with many elements is cut into parts, and each pair of parts is a task's work.
     sizes = groups.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).cast("int").alias("parts"))
-    members = texts.join(groups.select(F.col("node").alias("id"), "component"), F.col("doc_id") == F.col("id")).select(
+    # Texts are merged with their groups at every size; a broadcast would suit small corpora only.
+    members = texts.join(groups.select(F.col("node").alias("id"), "component").hint("merge"), F.col("doc_id") == F.col("id")).select(
         "id", "component", "text").mapInArrow(_elements(words), "id long, component long, elements binary")
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     work = members.join(sizes, "component").withColumn("own", part).withColumn(
