@@ -130,6 +130,12 @@ def landing_ticks(messages: DataFrame) -> DataFrame:
     return ticks.dropDuplicates(["msg_id"]).where("valid").drop("valid")
 
 
+def timed_verdicts(messages: DataFrame) -> DataFrame:
+    """Every delivered message with its partition, arrival, event time and whether :func:`validate_ticks` accepts it."""
+    return _classified(messages, "stream_partition", "arrival_time").select(
+        "msg_id", "stream_partition", "arrival_time", "event_time", "valid")
+
+
 def quarantine(messages: DataFrame) -> DataFrame:
     """Rejected messages with msg_id, arrival_time, payload and reason."""
     df = _classified(messages.select("msg_id", "payload"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.timing import interval_seconds
+
 #: How to aggregate a bucket, and how to add what earlier buckets carry over.
 TOTALS = {
     "sum": (F.sum, lambda carried, own: F.coalesce(carried, F.lit(0)) + F.coalesce(own, F.lit(0))),
@@ -39,20 +41,23 @@ def running_totals(rows: DataFrame, by: list[str], bucket: str, order: list[str]
 
 
 def as_of_join(left: DataFrame, right: DataFrame, on: str, left_time: str, right_time: str,
-               ties: tuple[str, ...] = (), bucket: str = "hour") -> DataFrame:
+               ties: tuple[str, ...] = (), forward: bool = False, bucket: str = "1 hour") -> DataFrame:
     """``left`` with ``match``, the row of ``right`` with the same ``on`` and the latest time not after the left one.
 
-    Of several such rows the one with the greatest ``ties`` counts. Left rows
-    without a match stay, with NULL; a NULL key or time matches nothing. Times are
-    cut into buckets of the given ``date_trunc`` unit.
+    With ``forward`` it is the earliest time not before the left one. Of several
+    such rows the one with the greatest ``ties`` counts. Left rows without a match
+    stay, with NULL; a NULL key or time matches nothing. The order is cut into
+    buckets of the given length.
     """
-    latest = F.struct(F.col(right_time), *[F.col(c) for c in ties],
-                      *[F.col(c) for c in right.columns if c not in (on, right_time, *ties)])
+    def order(time: str) -> Column:
+        return F.unix_micros(time) * (-1 if forward else 1)
+
+    best = F.struct(order(right_time).alias("order"), *[F.col(c) for c in ties], *[F.col(c) for c in right.columns if c not in (on, *ties)])
     wanted = left.where(F.col(on).isNotNull()).select(on).distinct()
     found = right.where(F.col(right_time).isNotNull()).join(wanted, on, "left_semi").select(
-        F.col(on).alias("key"), F.col(right_time).alias("time"), F.lit(0).alias("side"), latest.alias("right"))
-    asked = left.select(F.col(on).alias("key"), F.col(left_time).alias("time"), F.lit(1).alias("side"), F.struct("*").alias("left"))
-    both = found.unionByName(asked, allowMissingColumns=True).withColumn("bucket", F.date_trunc(bucket, "time"))
-    matched = running_totals(both, ["key"], "bucket", ["time", "side"], match=("max", "right")).where(F.col("side") == 1)
-    match: Column = F.when(F.col("key").isNotNull() & F.col("time").isNotNull(), F.col("match"))
-    return matched.select("left.*", match.alias("match"))
+        F.col(on).alias("key"), order(right_time).alias("order"), F.lit(0).alias("side"), best.alias("right"))
+    asked = left.select(F.col(on).alias("key"), order(left_time).alias("order"), F.lit(1).alias("side"), F.struct("*").alias("left"))
+    both = found.unionByName(asked, allowMissingColumns=True).withColumn(
+        "bucket", F.floor(F.col("order") / (interval_seconds(bucket) * 1_000_000)))
+    matched = running_totals(both, ["key"], "bucket", ["order", "side"], match=("max", "right")).where(F.col("side") == 1)
+    return matched.select("left.*", F.when(F.col("key").isNotNull() & F.col("order").isNotNull(), F.col("match")).alias("match"))
