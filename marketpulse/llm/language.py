@@ -29,6 +29,8 @@ from marketpulse.llm.encoding import text_slices
 from marketpulse.session import ship_package
 
 WORDS = re.compile(r"[^\W\d_]+")
+#: Signs such as fractions and Roman numerals, which a regular expression takes for letters.
+NUMBER_SIGNS = re.compile("[" + "".join(c for c in map(chr, range(0x10000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()) + "]")
 CHAIN = 64
 BUCKETS = 1 << 16
 #: Labelled texts that the model is fitted on at most, unless there are more languages, and training chains made of them.
@@ -53,8 +55,9 @@ def words_of(text: str) -> list[str]:
 
 
 def lowered(text: str) -> str:
-    """The text in lower case with every character in its place; U+0130 alone would become two."""
-    return text.replace("\u0130", "i").lower()
+    """The text in lower case, number signs as blanks, with every character in its place; U+0130 alone would become two."""
+    text = text.replace("\u0130", "i").lower()
+    return text if text.isascii() else NUMBER_SIGNS.sub(" ", text)
 
 
 def forward_backward(scores: np.ndarray, changes: np.ndarray, lengths: np.ndarray,

@@ -97,3 +97,7 @@ def test_forward_backward_equals_summing_all_paths():
     for given in (scores, padded):
         got, _ = language.forward_backward(given, changes, np.array([4]))
         assert np.allclose(got[0, :4], want / total)
+
+
+def test_number_signs_are_no_letters():
+    assert language.words_of("\u00bd \u00b2 \u2460 \u2167 12 _ x\u00b2y \u00e9t\u00e9 \u4e00") == ["x", "y", "\u00e9t\u00e9", "\u4e00"]
