@@ -2,29 +2,22 @@
 
 Spark's watermark drops a tick whose window has already been emitted, so the
 bars of a stream depend on where its micro-batches (or a stop and restart)
-fall. This writer keeps the result independent of them:
-
-1. each micro-batch's decoded ticks are appended to a tick store in their
-   own ``epoch=N`` folder, partitioned by event date; a replayed batch
-   rewrites the same folder, and a message delivered twice is counted once
-   because the store is read back deduplicated by msg_id;
-2. the watermark, the largest event time seen minus the delay, is kept per
-   epoch in a one-row state folder;
-3. the windows to (re)compute are those the new watermark closes and the
-   closed windows that received late ticks in this batch; they are
-   recomputed from the tick store, reading only their dates (and, through
-   the Parquet statistics, only files overlapping their times), and upserted
-   into the bar table by (symbol, window_start), partitioned by hour.
-
-So after any sequence of batches, the bar table holds exactly the windows
-whose end is at or before the watermark, each computed over every tick
-received for it. The work per batch is bounded by the windows it touches.
+fall. This writer has no watermark. It keeps two tables, both partitioned by
+the hour of the window:
+
+* the ticks received so far, each batch's in partitions of its own, so that a
+  batch that runs again replaces what it wrote;
+* the bars. A batch computes the hours that its ticks fall in anew from the
+  stored ticks and replaces them, so a late tick corrects its bar, however old.
+
+After any sequence of batches, each bar covers every tick received for it, and
+a message delivered twice counts once. A batch reads and writes the hours that
+it brought ticks for and no others. Stored ticks must be kept for as long as
+late ones are to be taken up: the bars of an hour hold what its stored ticks say.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +27,7 @@ from ..operators import bars as B
 from ..sources import tables as TB
 from ..sources import writers as W
 from .bars import decoded_ticks
+from .sinks import HOUR_COLUMN, window_hour
 
 STORE = T.StructType([
     T.StructField("msg_id", T.LongType()),
@@ -41,72 +35,39 @@ STORE = T.StructType([
     T.StructField("event_time", T.TimestampType()),
     T.StructField("price", T.DoubleType()),
     T.StructField("volume", T.LongType()),
-    T.StructField("event_date", T.DateType()),
+    T.StructField(HOUR_COLUMN, T.StringType()),
+    T.StructField("epoch", T.LongType()),
 ])
-STORE_READ = T.StructType(list(STORE.fields) + [T.StructField("epoch", T.LongType())])
-BARS_STORED = T.StructType(list(TB.BARS.fields) + [T.StructField("window_hour", T.StringType())])
-MARK = T.StructType([T.StructField("watermark", T.TimestampType())])
+BARS_STORED = T.StructType([*TB.BARS.fields, T.StructField(HOUR_COLUMN, T.StringType())])
 
 
-def _paths(root: str) -> tuple[str, str, str]:
+def _paths(root: str) -> tuple[str, str]:
     r = root.rstrip("/")
-    return f"{r}/ticks", f"{r}/bars", f"{r}/watermark"
+    return f"{r}/ticks", f"{r}/bars"
 
 
-def _last_mark(spark: SparkSession, path: str, before: int) -> dt.datetime | None:
-    epochs = [int(v) for v in W.partition_values(spark, path, "epoch") if int(v) < before]
-    if not epochs:
-        return None
-    row = spark.read.schema(MARK).parquet(f"{path}/epoch={max(epochs)}").first()
-    return row["watermark"] if row else None
+def _stored_ticks(spark: SparkSession, path: str, hours: list[str]) -> DataFrame:
+    """The ticks of some hours; no other folder is listed."""
+    folders = [f"{path}/{HOUR_COLUMN}={h}" for h in hours]
+    return spark.read.schema(STORE).option("basePath", path).parquet(*folders)
 
 
-def exact_bars_writer(root: str, size: str = "1 minute", delay: str = "1 minute"):
-    """A ``foreachBatch`` function maintaining exact bars below ``root``."""
-    ticks_path, bars_path, mark_path = _paths(root)
-    step = dt.timedelta(seconds=timing.interval_seconds(size))
-    lag = dt.timedelta(seconds=timing.interval_seconds(delay))
+def exact_bars_writer(root: str, size: str = "1 minute"):
+    """A ``foreachBatch`` function maintaining exact bars of length ``size`` below ``root``."""
+    ticks_path, bars_path = _paths(root)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        prev = _last_mark(spark, mark_path, epoch_id)
-        t = (decoded_ticks(batch).select("msg_id", "symbol", "event_time", "price", "volume")
-             .withColumn("event_date", F.to_date("event_time")))
-        with W.staged(spark, t) as ticks:
-            latest = ticks.agg(F.max("event_time")).first()[0]
-            if latest is None:
+        ticks = (decoded_ticks(batch).withColumn(HOUR_COLUMN, window_hour(F.window("event_time", size).start))
+                 .withColumn("epoch", F.lit(epoch_id).cast("bigint")).select(*STORE.fieldNames()))
+        with W.staged(spark, ticks) as new:
+            hours = [r[0] for r in new.select(HOUR_COLUMN).distinct().collect()]
+            if not hours:
                 return
-            W.balanced(ticks, "event_date").write.mode("overwrite").partitionBy("event_date") \
-                .parquet(f"{ticks_path}/epoch={epoch_id}")
-            mark = latest - lag if prev is None or latest - lag > prev else prev
-            window = F.window("event_time", size)
-            late = (ticks.withColumn("w", window)
-                         .where(F.col("w.end") <= F.lit(mark))
-                         .select("symbol", F.col("w.start").alias("window_start")).distinct())
-            store = spark.read.schema(STORE_READ).parquet(ticks_path).drop("epoch")
-            # Windows ending in (prev, mark] hold ticks from prev - size on.
-            closing = store.where(F.col("event_time") < F.lit(mark))
-            if prev is not None:
-                lo = prev - step
-                closing = closing.where((F.col("event_time") >= F.lit(lo))
-                                        & (F.col("event_date") >= F.to_date(F.lit(lo))))
-            closing = closing.withColumn("w", window).where(F.col("w.end") <= F.lit(mark))
-            if prev is not None:
-                closing = closing.where(F.col("w.end") > F.lit(prev))
-            closing = closing.select("symbol", F.col("w.start").alias("window_start")).distinct()
-            affected = late.unionByName(closing).distinct()
-            dates = [r[0] for r in affected.select(F.to_date("window_start")).distinct().collect()]
-            if dates:
-                rows = (store.where(F.col("event_date").isin(dates))
-                             .withColumn("window_start", F.window("event_time", size).start)
-                             .join(affected, ["symbol", "window_start"], "left_semi")
-                             .drop("window_start").dropDuplicates(["msg_id"]))
-                bars = B.window_stats(rows, size).withColumn(
-                    "window_hour", F.date_format("window_start", "yyyy-MM-dd'T'HH"))
-                W.merge_by_key(spark, bars, bars_path, ["symbol", "window_start"], "window_hour",
-                               BARS_STORED)
-            with W.staged(spark, spark.createDataFrame([(mark,)], MARK)) as m:
-                m.write.mode("overwrite").parquet(f"{mark_path}/epoch={epoch_id}")
+            (W.balanced(new, HOUR_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy(HOUR_COLUMN, "epoch").parquet(ticks_path))
+        bars = B.window_stats(_stored_ticks(spark, ticks_path, hours).dropDuplicates(["msg_id"]), size)
+        W.replace_partitions(bars.withColumn(HOUR_COLUMN, window_hour()), bars_path, HOUR_COLUMN)
 
     return write
 
@@ -118,9 +79,19 @@ def start_exact_bars(messages: DataFrame, root: str, trigger: dict | None = None
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
-def read_exact_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The exact bar table (empty before any window closed)."""
-    _, bars_path, _ = _paths(root)
+def read_exact_bars(spark: SparkSession, root: str, closed_for: str | None = None) -> DataFrame:
+    """The exact bar table, the newest windows included (empty before any tick came).
+
+    With ``closed_for``, such as ``1 minute``, only bars whose window ended at
+    least that long before the latest tick.
+    """
+    ticks_path, bars_path = _paths(root)
     if not TB.path_exists(spark, bars_path):
         return spark.createDataFrame([], TB.BARS)
-    return spark.read.schema(BARS_STORED).parquet(bars_path).select(*TB.BARS.fieldNames())
+    bars = spark.read.schema(BARS_STORED).parquet(bars_path).select(*TB.BARS.fieldNames())
+    if closed_for is None:
+        return bars
+    newest = _stored_ticks(spark, ticks_path, [max(W.partition_values(spark, ticks_path, HOUR_COLUMN))])
+    # As a number: a timestamp would pass through the local time of this process, which repeats an hour each autumn.
+    latest = newest.agg(F.max(F.unix_micros("event_time"))).first()[0]
+    return bars.where(F.unix_micros("window_end") <= latest - timing.interval_seconds(closed_for) * 1_000_000)

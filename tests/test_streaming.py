@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,15 +98,43 @@ def test_exact_bars_do_not_depend_on_the_stop(spark, scratch, cut):
     rows += [msg(200 + i, T0 + dt.timedelta(seconds=30 * i), 1.0) for i in range(10)]
     rows.sort(key=lambda r: r[0])
     feed, root = f"{scratch}/feed", f"{scratch}/exact"
-    for part in (rows[:cut], rows[cut:]):
+    for part in (rows[:cut], rows[cut - 5:]):  # five messages are delivered twice
         land(spark, feed, part)
         run(X.start_exact_bars(tick_stream(spark, "earliest", folder=feed), root, ONCE))
-    got = sorted((r.window_start, r.tick_count) for r in X.read_exact_bars(spark, root).collect())
+
+    def figures(bars):
+        return sorted((r.window_start, r.tick_count, r.min_price, round(r.avg_price, 9)) for r in bars.collect())
+
     whole = SB.window_stats(spark.createDataFrame(rows, TICK_MESSAGES))
+    assert figures(X.read_exact_bars(spark, root)) == figures(whole)
     last = max(r[2] for r in rows) - dt.timedelta(minutes=1)
-    want = sorted((r.window_start, r.tick_count)
-                  for r in whole.where(F.col("window_end") <= F.lit(last)).collect())
-    assert got == want
+    assert figures(X.read_exact_bars(spark, root, closed_for="1 minute")) == figures(whole.where(F.col("window_end") <= F.lit(last)))
+
+
+def test_a_batch_that_runs_again_leaves_exact_bars_as_they_are(spark, scratch):
+    write = X.exact_bars_writer(scratch)
+    first = spark.createDataFrame([msg(1, T0, 10.0), msg(2, T0 + dt.timedelta(hours=2), 30.0)], TICK_MESSAGES)
+    late = spark.createDataFrame([msg(3, T0 + dt.timedelta(seconds=1), 20.0)], TICK_MESSAGES)
+    for epoch, batch in ((0, first), (1, late), (1, late)):
+        write(batch, epoch)
+    got = sorted((r.window_start, r.tick_count, r.avg_price) for r in X.read_exact_bars(spark, scratch).collect())
+    assert got == [(T0, 2, 15.0), (T0 + dt.timedelta(hours=2), 1, 30.0)]
+
+
+def test_exact_bars_close_on_time_in_the_hour_that_autumn_repeats(spark, scratch, monkeypatch):
+    """At 06:30 UTC on this day, New York reads 01:30 for the second time."""
+    at = dt.datetime(2025, 11, 2, 6, 30)
+    batch = spark.createDataFrame([msg(i, at + dt.timedelta(minutes=i), 10.0) for i in range(3)], TICK_MESSAGES)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        X.exact_bars_writer(scratch)(batch, 0)
+        closed = X.read_exact_bars(spark, scratch, closed_for="1 minute")
+        starts = [r[0] for r in closed.select(F.date_format("window_start", "HH:mm")).collect()]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert starts == ["06:30"]
 
 
 def test_landing_last_write_wins_and_replay(spark, scratch):
