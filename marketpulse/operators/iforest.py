@@ -3,17 +3,14 @@
 Spark ML has no Isolation Forest, so the forest is built from the paper with
 DataFrame operations and small NumPy steps:
 
-* **Sampling in Spark.** Each tree of a symbol uses ``psi = min(256, n)``
-  training rows drawn without replacement: the rows with the smallest hash of
-  (seed, symbol, tree, row key). Rows are tagged with every tree and a
-  pre-filter keeps a row for a tree only when its hash is below a rate that
-  leaves about three times ``psi`` candidates; trees left short (a rare
-  event) are redrawn without the pre-filter, so the sample is always exact.
-  No task ever holds a symbol's whole training set.
-* **Trees from samples only.** ``groupBy(symbol).applyInPandas`` builds a
-  symbol's trees from its samples alone (at most 100 x 256 rows): a random
-  feature, a uniform split between its min and max, down to depth
-  ``ceil(log2(psi))``. Randomness comes from (seed, symbol, tree), so results
+* **A pool per symbol, drawn in Spark.** A symbol's pool holds the training rows
+  with the smallest hash of (seed, symbol, row key), at most ``POOL`` of them, so
+  no task ever holds a symbol's whole training set. Only rows that can be in the
+  pool are shuffled.
+* **Trees from the pool.** ``groupBy(symbol).applyInPandas`` draws
+  ``psi = min(256, n)`` rows without replacement for each tree and splits them: a
+  random feature, a uniform split between its min and max, down to depth
+  ``ceil(log2(psi))``. Randomness comes from (seed, symbol), so results
   do not depend on partitioning.
 * **Scoring in buckets.** A forest is at most 100 trees of 511 nodes, a bounded
   size. Rows to score are cut into hash buckets of at most ``bucket_rows`` rows
@@ -29,6 +26,7 @@ about 5% of the training rows score above it.
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -39,9 +37,12 @@ from pyspark.sql import types as T
 from ..session import ship_package
 
 EULER_GAMMA = 0.5772156649
+#: Training rows of a symbol that its trees draw their samples from.
+POOL = 8192
 
-TREE_SCHEMA = ("symbol string, tree int, psi int, feature array<int>, split array<double>, "
-               "left array<int>, right array<int>, size array<int>")
+#: A tree's nodes lie in arrays: the root at 0 and the children of node k at 2k + 1 and 2k + 2.
+#: ``feature`` is -1 where a node has no children.
+TREE_SCHEMA = "symbol string, tree int, psi int, feature array<int>, split array<double>, size array<int>"
 
 
 def average_path(n):
@@ -54,161 +55,123 @@ def average_path(n):
     return out
 
 
-def _seed(seed: int, symbol: str, tree: int) -> int:
-    import zlib
-    return zlib.crc32(f"{seed}|{symbol}|{tree}".encode()) & 0x7FFFFFFF
-
-
-def build_tree(x: np.ndarray, rng: np.random.Generator, limit: int):
-    """One isolation tree over the rows of ``x`` as flat node arrays."""
-    feature, split, left, right, size = [], [], [], [], []
-
-    def node(idx, depth):
-        k = len(feature)
-        feature.append(-1)
-        split.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(len(idx))
-        if depth >= limit or len(idx) <= 1:
-            return k
-        sub = x[idx]
-        lo, hi = sub.min(axis=0), sub.max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
-            return k
-        q = int(rng.choice(usable))
-        p = float(rng.uniform(lo[q], hi[q]))
-        goes_left = sub[:, q] < p
-        feature[k], split[k] = q, p
-        left[k] = node(idx[goes_left], depth + 1)
-        right[k] = node(idx[~goes_left], depth + 1)
-        return k
-
-    node(np.arange(len(x)), 0)
-    return feature, split, left, right, size
-
-
-def path_lengths(x: np.ndarray, feature, split, left, right, size) -> np.ndarray:
-    """Path length of every row of ``x`` through one tree (vectorised by level)."""
-    feature = np.asarray(feature)
-    split = np.asarray(split)
-    left = np.asarray(left)
-    right = np.asarray(right)
-    size = np.asarray(size)
-    idx = np.zeros(len(x), dtype=np.int64)
-    depth = np.zeros(len(x), dtype="float64")
-    rows = np.arange(len(x))
-    active = feature[idx] >= 0
-    while active.any():
-        a = rows[active]
-        f = feature[idx[a]]
-        go_left = x[a, f] < split[idx[a]]
-        idx[a] = np.where(go_left, left[idx[a]], right[idx[a]])
-        depth[a] += 1.0
-        active = feature[idx] >= 0
-    return depth + average_path(size[idx])
-
-
-def sample_rows(train: DataFrame, feature_cols: list[str], key_cols: list[str], n_trees: int = 100,
-                sample_size: int = 256, seed: int = 42, oversample: float = 3.0) -> DataFrame:
-    """Per (symbol, tree), the ``min(sample_size, n)`` rows with the smallest hash rank."""
-    counts = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    rate = F.least(F.lit(1.0), F.lit(oversample * sample_size) / F.col("_n"))
-    rank = (F.xxhash64(F.lit(seed), F.col("symbol"), F.col("tree"), *[F.col(c) for c in key_cols])
-            .cast("double") / F.lit(2.0 ** 64) + F.lit(0.5))
-    base = train.join(counts, "symbol").select("symbol", "_n", *key_cols, *feature_cols)
-
-    def draw(rows: DataFrame, prefilter: bool) -> DataFrame:
-        t = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-        t = t.withColumn("_u", rank)
-        if prefilter:
-            t = t.where(F.col("_u") < rate)
-        w = Window.partitionBy("symbol", "tree").orderBy("_u", *key_cols)
-        return t.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= sample_size)
-
-    drawn = draw(base, True)
-    got = drawn.groupBy("symbol", "tree", "_n").agg(F.count(F.lit(1)).alias("_got"))
-    short = got.where(F.col("_got") < F.least(F.col("_n"), F.lit(sample_size))).select("symbol", "tree")
-    redo = (draw(base.join(short.select("symbol").distinct(), "symbol", "left_semi"), False)
-            .join(short, ["symbol", "tree"], "left_semi"))
-    exact = drawn.join(short, ["symbol", "tree"], "left_anti").unionByName(redo)
-    return exact.select("symbol", "tree", "_u", *key_cols, *feature_cols)
-
-
-def fit_trees(samples: DataFrame, feature_cols: list[str], seed: int = 42,
-              sample_size: int = 256) -> DataFrame:
-    """Isolation trees from sampled rows, one pandas call per symbol.
-
-    A symbol's samples are at most ``trees * sample_size`` rows, a bound that
-    does not grow with its history, so a group is always small.
+def grow_trees(samples: np.ndarray, rng: np.random.Generator, limit: int):
+    """Isolation trees over ``samples[tree, row, feature]``: features, splits and sizes by [tree, node].
+
+    All trees grow together, one level at a time.
+    """
+    trees, psi, width = samples.shape
+    nodes = 2 ** (limit + 1) - 1
+    feature = np.full((trees, nodes), -1, dtype="int32")
+    split = np.zeros((trees, nodes))
+    size = np.zeros((trees, nodes), dtype="int32")
+    x, tree, node = samples.reshape(-1, width), np.repeat(np.arange(trees), psi), np.zeros(trees * psi, dtype="int64")
+    for level in range(limit + 1):
+        order = np.lexsort((node, tree))
+        x, tree, node = x[order], tree[order], node[order]
+        first = np.flatnonzero(np.diff(tree * nodes + node, prepend=-1))  # the first row of each node
+        rows = np.diff(first, append=len(node))
+        at = tree[first], node[first]
+        size[at] = rows
+        if level == limit:
+            break
+        lo, hi = np.minimum.reduceat(x, first), np.maximum.reduceat(x, first)
+        usable = hi > lo
+        each = np.arange(len(first))
+        picked = np.where(usable, rng.random(usable.shape), -1.0).argmax(axis=1)
+        cut = lo[each, picked] + rng.random(len(first)) * (hi - lo)[each, picked]
+        inner = usable.any(axis=1)
+        feature[at], split[at] = np.where(inner, picked, -1), cut
+        own = np.repeat(each, rows)  # each row's node in this level
+        goes_right = x[np.arange(len(x)), picked[own]] >= cut[own]
+        stays = inner[own]
+        if not stays.any():
+            break
+        x, tree, node = x[stays], tree[stays], (2 * node + 1 + goes_right)[stays]
+    return feature, split, size
+
+
+def mean_path(x: np.ndarray, feature: np.ndarray, split: np.ndarray, size: np.ndarray, block: int = 4096) -> np.ndarray:
+    """Mean path length of every row of ``x`` through all trees, ``block`` rows at a time."""
+    tree, rest = np.arange(len(feature)), average_path(size)
+    out = []
+    for start in range(0, len(x), block):
+        part = x[start:start + block]
+        row = np.arange(len(part))[:, None]
+        node = np.zeros((len(part), len(tree)), dtype="int64")
+        depth = np.zeros(node.shape)
+        while (inner := feature[tree, node] >= 0).any():
+            goes_right = part[row, feature[tree, node]] >= split[tree, node]
+            node = np.where(inner, 2 * node + 1 + goes_right, node)
+            depth += inner
+        out.append((depth + rest[tree, node]).mean(axis=1))
+    return np.concatenate(out) if out else np.zeros(0)
+
+
+def draw_pool(train: DataFrame, feature_cols: list[str], key_cols: list[str], seed: int = 42) -> DataFrame:
+    """Per symbol, the ``min(POOL, n)`` training rows with the smallest hash ``_u``, which is uniform in [0, 1).
+
+    Rows far above the hash that the pool is expected to end at are left out
+    before the shuffle. Three times the pool remains of a long history, so that
+    it comes out short is out of the question.
     """
-    ship_package(samples.sparkSession)
+    counts = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    hashed = F.xxhash64(F.lit(seed), F.col("symbol"), *[F.col(c) for c in key_cols])
+    drawn = (train.join(counts, "symbol").withColumn("_u", hashed.cast("double") / F.lit(2.0 ** 64) + F.lit(0.5))
+                  .where(F.col("_u") * F.col("_n") <= F.lit(3.0 * POOL)))
+    w = Window.partitionBy("symbol").orderBy("_u", *key_cols)
+    return (drawn.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= POOL)
+                 .select("symbol", "_r", *feature_cols))
+
+
+def fit_trees(pool: DataFrame, feature_cols: list[str], n_trees: int = 100, sample_size: int = 256,
+              seed: int = 42) -> DataFrame:
+    """Isolation trees from each symbol's pool, one pandas call per symbol."""
+    ship_package(pool.sparkSession)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         symbol = str(pdf["symbol"].iloc[0])
-        out = []
-        for tree, part in pdf.groupby("tree", sort=True):
-            part = part.sort_values("_u", kind="mergesort")
-            x = part[feature_cols].to_numpy(dtype="float64")
-            psi = len(x)
-            limit = int(math.ceil(math.log2(max(psi, 2))))
-            rng = np.random.default_rng(_seed(seed, symbol, int(tree)))
-            f, s, l, r, n = build_tree(x, rng, limit)
-            out.append((symbol, int(tree), psi, f, s, l, r, n))
-        return pd.DataFrame(out, columns=["symbol", "tree", "psi", "feature", "split", "left",
-                                          "right", "size"])
+        x = pdf.sort_values("_r")[feature_cols].to_numpy(dtype="float64")
+        psi = min(sample_size, len(x))
+        rng = np.random.default_rng(zlib.crc32(f"{seed}|{symbol}".encode()))
+        drawn = rng.random((n_trees, len(x))).argsort(axis=1)[:, :psi]
+        feature, split, size = grow_trees(x[drawn], rng, math.ceil(math.log2(max(psi, 2))))
+        return pd.DataFrame({"symbol": symbol, "tree": range(n_trees), "psi": psi, "feature": list(feature),
+                             "split": list(split), "size": list(size)})
 
-    return samples.groupBy("symbol").applyInPandas(fit, TREE_SCHEMA)
+    return pool.groupBy("symbol").applyInPandas(fit, TREE_SCHEMA)
 
 
 def score(rows: DataFrame, forest: DataFrame, feature_cols: list[str],
-          bucket_rows: int = 200_000, groups: int | None = None) -> DataFrame:
+          bucket_rows: int = 200_000) -> DataFrame:
     """Add ``iforest_score`` (``2 ** (-mean path / c(psi))``) from each row's symbol's forest.
 
-    Each symbol's rows are cut into buckets of at most ``bucket_rows`` rows and
-    each bucket meets a copy of its symbol's forest; buckets are spread over
-    ``groups`` pandas calls (by default the shuffle partition count), several
-    buckets per call. Rows of symbols without a forest are left out.
+    Each symbol's rows are cut into buckets of about ``bucket_rows`` rows, and
+    each bucket meets a copy of its symbol's forest in one pandas call. So the
+    number of calls grows with the rows, and no call does. Rows of symbols
+    without a forest are left out.
     """
-    spark = rows.sparkSession
-    ship_package(spark)
-    groups = groups or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ship_package(rows.sparkSession)
     counts = rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    buckets = counts.select("symbol", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_rows)))
-                            .cast("int").alias("_nb"))
-    group = F.pmod(F.xxhash64("symbol", "_bucket"), F.lit(groups)).cast("int")
+    buckets = counts.select("symbol", F.ceil(F.col("_n") / F.lit(bucket_rows)).cast("int").alias("_nb"))
     tagged = (rows.join(buckets, "symbol")
                   .withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]),
-                                                F.col("_nb")).cast("int"))
-                  .withColumn("_group", group).drop("_nb"))
+                                                F.col("_nb")).cast("int")).drop("_nb"))
     copies = (forest.join(buckets, "symbol")
-                    .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)))
-                    .withColumn("_group", group).drop("_nb"))
-    out_cols = tagged.columns
+                    .withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).drop("_nb"))
     schema = T.StructType(list(tagged.schema.fields) + [T.StructField("iforest_score", T.DoubleType())])
 
-    def run(rows_pdf: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        forests = {k: t for k, t in trees.groupby(["symbol", "_bucket"])}
-        for k, part in rows_pdf.groupby(["symbol", "_bucket"]):
-            t = forests.get(k)
-            if t is None:
-                continue
-            x = part[feature_cols].to_numpy(dtype="float64")
-            total = np.zeros(len(x))
-            for tr in t.itertuples(index=False):
-                total += path_lengths(x, tr.feature, tr.split, tr.left, tr.right, tr.size)
-            c = float(average_path([int(t["psi"].iloc[0])])[0])
-            s = np.full(len(x), 0.5) if c == 0 else np.power(2.0, -(total / len(t)) / c)
-            parts.append(part[out_cols].assign(iforest_score=s))
-        if not parts:
-            return pd.DataFrame({c: pd.Series(dtype="object") for c in out_cols}).assign(
-                iforest_score=pd.Series(dtype="float64"))
-        return pd.concat(parts, ignore_index=True)
-
-    scored = tagged.groupBy("_group").cogroup(copies.groupBy("_group")).applyInPandas(run, schema)
-    return scored.drop("_bucket", "_group")
+    def run(part: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        if trees.empty:
+            return part.iloc[:0].assign(iforest_score=pd.Series(dtype="float64"))
+        x = part[feature_cols].to_numpy(dtype="float64")
+        trees = trees.sort_values("tree")  # in a fixed order, for equal sums
+        path = mean_path(x, *(np.stack(trees[c].to_list()) for c in ("feature", "split", "size")))
+        c = float(average_path([int(trees["psi"].iloc[0])])[0])
+        return part.assign(iforest_score=0.5 if c == 0 else np.power(2.0, -path / c))
+
+    by = ["symbol", "_bucket"]
+    return tagged.groupBy(*by).cogroup(copies.groupBy(*by)).applyInPandas(run, schema).drop("_bucket")
 
 
 def thresholds(scored_train: DataFrame, trees: DataFrame, contamination: float = 0.05) -> DataFrame:
@@ -221,15 +184,6 @@ def thresholds(scored_train: DataFrame, trees: DataFrame, contamination: float =
     return t.join(psi, "symbol")
 
 
-def fit(train: DataFrame, feature_cols: list[str], key_cols: list[str], n_trees: int = 100,
-        sample_size: int = 256, contamination: float = 0.05, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Fit one forest per symbol; returns (trees, thresholds), both lazy."""
-    samples = sample_rows(train, feature_cols, key_cols, n_trees, sample_size, seed)
-    trees = fit_trees(samples, feature_cols, seed, sample_size)
-    scored = score(train.select("symbol", *key_cols, *feature_cols), trees, feature_cols)
-    return trees, thresholds(scored, trees, contamination)
-
-
 def flag(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add ``is_anomaly`` (score above the symbol's training threshold) and
     ``anomaly_score = 100 * (score - threshold)``; positive means anomalous."""

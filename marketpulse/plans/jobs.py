@@ -51,19 +51,69 @@ def score_anomalies(spark: SparkSession, model: MD.ForestModel, recent: DataFram
     scored = model.score(recent, ["window_start"])
     with W.staged(spark, scored.select("symbol", "window_start", "is_anomaly", "anomaly_score")) as s:
         labels = FE.label_intraday(recent).select("symbol", "window_start", "anomaly_type")
-        flagged = (s.where("is_anomaly").join(labels, ["symbol", "window_start"])
-                    .select("window_start", "symbol", "anomaly_score", "anomaly_type"))
-        path = TB.table_path(target, "stock_anomalies")
-        if not TB.path_exists(spark, path):
-            MT.store_partitioned(spark.createDataFrame([], TB.ANOMALIES), path, "window_date",
-                                 "window_start")
-        MT.apply_anomaly_updates(spark, path, flagged)
+        store_anomalies(spark, s.where("is_anomaly").join(labels, ["symbol", "window_start"]), target)
         counts = s.groupBy("symbol").agg(F.count(F.lit(1)).alias("scored"),
                                          F.count_if("is_anomaly").alias("flagged"))
         counts.write.mode("overwrite").parquet(f"{target}/anomaly_counts")
     return spark.read.parquet(f"{target}/anomaly_counts")
 
 
+def store_anomalies(spark: SparkSession, flagged: DataFrame, target: str) -> None:
+    """Merge flagged bars into the anomaly table below ``target``, one row per (window_start, symbol)."""
+    path = TB.table_path(target, "stock_anomalies")
+    if not TB.path_exists(spark, path):
+        MT.store_partitioned(spark.createDataFrame([], TB.ANOMALIES), path, "window_date", "window_start")
+    MT.apply_anomaly_updates(spark, path, flagged.select("window_start", "symbol", "anomaly_score", "anomaly_type"))
+
+
+def anomaly_backfill(spark: SparkSession, base_dir: str, first="2025-03-27", last="2025-03-31", days: int = 30,
+                     target: str | None = None) -> DataFrame:
+    """Score the minute bars of past days, ``first`` to ``last``, as a run on each day would have.
+
+    The bars of a day are scored by forests trained on the ``days`` days before
+    it. All days are fitted in one pass: a bar is handed to every day that trains
+    on it, and a forest belongs to a day and symbol together. Bars of symbols
+    without earlier bars are left out.
+
+    Flagged bars are merged into the anomaly table below ``target``, and each
+    symbol's latest forest is saved there for later scoring. Returns every scored
+    bar: symbol, window_start, price_range_pct, is_anomaly, anomaly_score and
+    anomaly_type (NULL unless flagged).
+    """
+    use_utc(spark)
+    target = (target or work_dir(spark, "backfill")).rstrip("/")
+    first_day, last_day = F.lit(first).cast("date"), F.lit(last).cast("date")
+    day = F.to_date("window_start")
+
+    def of_day(rows: DataFrame) -> DataFrame:
+        """Rows whose symbol is led by the day, in ten characters, that their forest is for."""
+        return rows.withColumn("symbol", F.concat(F.date_format("day", "yyyy-MM-dd"), "symbol"))
+
+    own_symbol = F.expr("substring(symbol, 11)")
+    ticks = TB.read_table(spark, base_dir, "landed_ticks").select("symbol", "event_time", "price", "volume")
+    with W.staged(spark, FE.intraday_features(B.window_stats(ticks))) as bars:
+        from_day, to_day = F.greatest(first_day, F.date_add(day, 1)), F.least(last_day, F.date_add(day, days))
+        train = bars.where(from_day <= to_day).withColumn("day", F.explode(F.sequence(from_day, to_day)))
+        model = MD.fit_forest(of_day(train), MD.INTRADAY, ["window_start"], work_dir(spark, "backfill_forests"))
+        due = bars.where(day.between(first_day, last_day)).withColumn("day", day)
+        scored = model.score(of_day(due), ["window_start"]).withColumn("symbol", own_symbol)
+        kinds = FE.label_intraday(due).select("symbol", "window_start", "price_range_pct", "anomaly_type")
+        flags = scored.select("symbol", "window_start", "is_anomaly", "anomaly_score")
+        result = flags.join(kinds, ["symbol", "window_start"]).select(
+            "symbol", "window_start", "price_range_pct", "is_anomaly", "anomaly_score",
+            F.when(F.col("is_anomaly"), F.col("anomaly_type")).alias("anomaly_type"))
+        path = f"{target}/scored_bars"
+        result.write.mode("overwrite").parquet(path)
+    result = spark.read.parquet(path)
+    store_anomalies(spark, result.where("is_anomaly"), target)
+
+    latest = model.thresholds.groupBy(own_symbol.alias("own")).agg(F.max("symbol").alias("symbol"))
+    tables = [t.join(latest, "symbol").withColumn("symbol", F.col("own")).drop("own")
+              for t in (model.stats, model.trees, model.thresholds)]
+    MD.ForestModel(*tables, model.features).save(f"{target}/models/forest")
+    return result
+
+
 def price_model_job(spark: SparkSession, base_dir: str, as_of=AS_OF, days: int = 30,
                     version: str = PM.MODEL_VERSION, lookback: str = "1 hour",
                     target: str | None = None) -> DataFrame:

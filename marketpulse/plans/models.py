@@ -87,8 +87,8 @@ def fit_forest(train: DataFrame, features: list[str], key_cols: list[str], path:
         stats = spark.read.parquet(f"{root}/scaler")
         scaled = FE.scaler_apply(rows, stats, features)
         with W.staged(spark, scaled) as srows:
-            samples = IF.sample_rows(srows, features, key_cols, n_trees, sample_size, seed)
-            IF.fit_trees(samples, features, seed, sample_size).write.mode("overwrite") \
+            pool = IF.draw_pool(srows, features, key_cols, seed)
+            IF.fit_trees(pool, features, n_trees, sample_size, seed).write.mode("overwrite") \
                 .parquet(f"{root}/trees")
             trees = spark.read.parquet(f"{root}/trees")
             thresholds = IF.thresholds(IF.score(srows, trees, features), trees, contamination)

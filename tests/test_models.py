@@ -18,6 +18,26 @@ def test_average_path_constants():
     assert list(IF.average_path([0, 1, 2])) == [0.0, 0.0, 1.0]
 
 
+def test_trees_split_rows_as_scoring_follows_them():
+    rng = np.random.default_rng(1)
+    samples = rng.normal(size=(3, 32, 2))
+    samples[1] = samples[1, 0]  # equal rows cannot be split
+    feature, split, size = IF.grow_trees(samples, rng, 5)
+    assert list(size[:, 0]) == [32, 32, 32] and list(feature[1]) == [-1] * 63
+    for tree in (0, 2):
+        reached = {0: samples[tree]}
+        for node in range(63):
+            rows = reached.get(node, samples[tree][:0])
+            assert size[tree, node] == len(rows)
+            if feature[tree, node] >= 0:
+                low = rows[:, feature[tree, node]] < split[tree, node]
+                reached[2 * node + 1], reached[2 * node + 2] = rows[low], rows[~low]
+            else:
+                assert len(rows) <= 1 or node >= 31
+    whole = IF.mean_path(samples[1], feature[1:2], split[1:2], size[1:2])
+    assert whole == pytest.approx([IF.average_path([32])[0]] * 32)
+
+
 def _cluster(spark, parts):
     rng = np.random.default_rng(7)
     start = dt.datetime(2025, 3, 3)
