@@ -57,6 +57,22 @@ def first_lines(keys: DataFrame) -> DataFrame:
     return ordered.withColumn("id", F.monotonically_increasing_id())
 
 
+def texts_of(firsts: DataFrame, docs: DataFrame) -> DataFrame:
+    """id and text of the lines in ``firsts``.
+
+    Whole documents meet the places of their lines, so each text is shuffled
+    once. Rows that repeat a doc_id and its text count once.
+    """
+    row = ["doc_id", "version"]
+    places = firsts.groupBy(*row).agg(F.collect_list(F.struct("line", "id")).alias("places"))
+    texts = docs.filter("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("version"), "text")
+    # A generator's output is computed once: the text is not split again for each of its lines.
+    lines = texts.dropDuplicates(row).join(places.hint("merge"), row).select(
+        F.inline(F.array(F.struct(F.split("text", "\n").alias("lines"), F.col("places")))))
+    return lines.select(F.inline(F.transform("places", lambda p: F.struct(
+        p["id"].alias("id"), F.get(F.col("lines"), p["line"]).alias("text")))))
+
+
 def _slot(word: Column) -> Column:
     return F.pmod(word, F.lit(SLOTS)).cast("int")
 
@@ -139,8 +155,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = ["doc_id", "version", "line"]
     keys = staged(line_keys(docs), "line-keys")
     firsts = staged(first_lines(keys), "first-lines")
-    # Rows that repeat a doc_id and its text give the same line twice.
-    sets = staged(_lines(docs.dropDuplicates(["doc_id", "text"])).join(firsts.select("id", *place), place).select("id", "text"), "sets")
+    sets = staged(texts_of(firsts, docs), "sets")
     late = staged(late_sets(sets), "late").withColumn("late", F.lit(True))
     # Of a set's lines the first stays, or none where an earlier set is similar.
     verdicts = firsts.join(late, "id", "left").select("a", "b", "late", F.struct(*place).alias("first"))
