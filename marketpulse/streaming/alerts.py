@@ -42,16 +42,16 @@ ID_LOG = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("epo
 
 
 def alert_ticks(messages: DataFrame) -> DataFrame:
-    """Decoded ticks with normalised symbols and a price; a stream's copies are dropped batch by batch."""
-    m = messages if messages.isStreaming else messages.dropDuplicates(["msg_id"])
-    t = D.decode_ticks(m).select("msg_id", normalize_symbol(F.col("symbol")).alias("symbol"),
-                                 "event_time", "price")
-    return t.where(F.col("symbol").isNotNull() & F.col("event_time").isNotNull()
-                   & F.col("price").isNotNull())
+    """Decoded messages with normalised symbols, copies included.
+
+    Ticks without a symbol, time or price stay: a filter right behind the decoding
+    would be moved below it and decode every message several times.
+    """
+    return D.decode_ticks(messages).select("msg_id", normalize_symbol(F.col("symbol")).alias("symbol"), "event_time", "price")
 
 
 def batch_alerts(prefs: DataFrame, ticks: DataFrame) -> DataFrame:
-    """Partial alert results of one batch of ticks, in the state's columns."""
+    """Partial alert results of one batch of ticks, in the state's columns; ticks without symbol, time or price are skipped."""
     return AL.price_alerts(prefs, ticks, order_cols=("msg_id",)).select(*STATE.fieldNames())
 
 
@@ -93,13 +93,14 @@ def alert_batch_writer(prefs: DataFrame, path: str):
     """A ``foreachBatch`` function folding each batch of ticks into the alert state."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
-        part = batch_alerts(prefs, unseen(batch, f"{path.rstrip('/')}-ids", epoch_id))
-        state = combine(latest_state(spark, path, before=epoch_id), part)
-        with W.staged(spark, state) as s:
-            s.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
+        # The ticks are decoded once and each later step reads staged rows.
+        with W.staged(spark, batch) as ticks:
+            if ticks.isEmpty():
+                return
+            with W.staged(spark, unseen(ticks, f"{path.rstrip('/')}-ids", epoch_id)) as new:
+                state = combine(latest_state(spark, path, before=epoch_id), batch_alerts(prefs, new))
+                state.write.mode("overwrite").parquet(f"{path.rstrip('/')}/epoch={epoch_id}")
 
     return write
 
