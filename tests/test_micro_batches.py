@@ -44,3 +44,13 @@ def test_alerts_decode_a_batch_once(spark, scratch):
     A.alert_batch_writer(prefs, f"{scratch}/alerts")(A.alert_ticks(batch), 0)
     assert seen.value == 6
     assert [(r.crossing_ticks, r.first_price) for r in A.read_alerts(spark, f"{scratch}/alerts").collect()] == [(3, 13.0)]
+
+
+def test_price_change_keeps_one_state_and_ignores_copies(spark, scratch):
+    rows = [message(1, 0, 10.0), message(2, 30, 12.0), message(1, 0, 10.0), message(3, 3600, 1.0)]
+    spark.createDataFrame(rows, TICK_MESSAGES).coalesce(1).write.parquet(f"{scratch}/feed")
+    query = J.start_price_change(tick_stream(spark, "earliest", folder=f"{scratch}/feed"), f"{scratch}/out", {"availableNow": True})
+    query.awaitTermination()
+    assert {len(p["stateOperators"]) for p in query.recentProgress} == {1}
+    changes = J.read_outputs(spark, f"{scratch}/out")["price_change"].collect()
+    assert [(r.start_price, r.end_price, r.price_change_pct) for r in changes] == [(10.0, 12.0, 20.0)] * 5
