@@ -74,9 +74,11 @@ def land_batch(store_path: str, quarantine_path: str, by_arrival: bool = False):
     def write(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        rejects = D.quarantine(batch)
-        rejects.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={epoch_id}")
-        merge_ticks(batch.sparkSession, D.landing_ticks(batch), store_path, by_arrival=by_arrival)
+        # Decoded once; rejects and ticks are then told apart in the staged rows.
+        with W.staged(batch.sparkSession, D.landing_verdicts(batch)) as verdicts:
+            (verdicts.where(~F.col("valid")).select("msg_id", "payload", "reason")
+                .write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/batch_id={epoch_id}"))
+            merge_ticks(batch.sparkSession, verdicts.where("valid"), store_path, by_arrival=by_arrival)
 
     return write
 

@@ -37,6 +37,16 @@ def counted(df, column):
     return df.withColumn(column, F.udf(see, df.schema[column].dataType).asNondeterministic()(column)), seen
 
 
+def test_landing_decodes_a_batch_once(spark, scratch):
+    rows = [message(i, i, 10.0 + i) for i in range(6)] + [(6, 0, T0, b"no tick")]
+    L.load_raw_store(spark.createDataFrame([], LANDED_TICKS), f"{scratch}/raw")
+    batch, seen = counted(spark.createDataFrame(rows, TICK_MESSAGES), "payload")
+    L.land_batch(f"{scratch}/raw", f"{scratch}/rejects")(batch, 0)
+    assert seen.value == 7
+    assert L.read_raw_store(spark, f"{scratch}/raw").count() == 6
+    assert [(r.msg_id, bytes(r.payload), r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(6, b"no tick", "not_json")]
+
+
 def test_alerts_decode_a_batch_once(spark, scratch):
     prefs = spark.createDataFrame([(1, 7, "A", "12.5", None)],
                                   "id bigint, user_id bigint, symbol string, alert_price_above string, alert_price_below string")
