@@ -37,6 +37,17 @@ def counted(df, column):
     return df.withColumn(column, F.udf(see, df.schema[column].dataType).asNondeterministic()(column)), seen
 
 
+def test_keyed_table_computes_a_batch_once(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("x", T.LongType())])
+    write = sinks.keyed_table(f"{scratch}/t", ["id"], schema, "part", F.col("id") % 3, T.LongType())
+    for epoch, x in enumerate((1, 2)):
+        batch, seen = counted(spark.range(epoch * 5, 10).withColumn("x", F.lit(x).cast("long")), "id")
+        write(batch, epoch)
+        assert seen.value == 10 - epoch * 5
+    rows = J.read_keyed(spark, f"{scratch}/t", schema, "part", T.LongType()).collect()
+    assert sorted(map(tuple, rows)) == [(i, 1 if i < 5 else 2) for i in range(10)]
+
+
 def test_landing_decodes_a_batch_once(spark, scratch):
     rows = [message(i, i, 10.0 + i) for i in range(6)] + [(6, 0, T0, b"no tick")]
     L.load_raw_store(spark.createDataFrame([], LANDED_TICKS), f"{scratch}/raw")
