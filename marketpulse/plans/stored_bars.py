@@ -122,11 +122,12 @@ def bar_table_job(spark: SparkSession, base_dir: str, as_of="2025-04-05 00:00:00
     use_utc(spark)
     target = target or work_dir(spark, "bars")
     landed = TB.read_table(spark, base_dir, "landed_ticks")
-    for row in landed.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day").collect():
-        start = timing.as_instant(row["day"])
-        in_batch = (F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1)))
-        add_batch(spark, landed.where(in_batch), target)
-        MT.expire(spark, TB.table_path(target, "stock_raw_data"), "event_time", timing.since(start, f"{tick_days} days"), "event_date")
+    # Sorted by day once, so that a batch reads its own ticks and not the whole table.
+    with W.staged(spark, landed.withColumn("day", F.to_date("landed_at")), "day") as by_day:
+        for row in by_day.select("day").distinct().orderBy("day").collect():
+            add_batch(spark, by_day.where(F.col("day") == F.lit(row["day"])).drop("day"), target)
+            MT.expire(spark, TB.table_path(target, "stock_raw_data"), "event_time",
+                      timing.since(timing.as_instant(row["day"]), f"{tick_days} days"), "event_date")
     expire_bars(spark, target, timing.since(as_of, f"{bar_days} days"))
     return stored_bars(spark, target)
 

@@ -75,3 +75,13 @@ def test_price_change_keeps_one_state_and_ignores_copies(spark, scratch):
     assert {len(p["stateOperators"]) for p in query.recentProgress} == {1}
     changes = J.read_outputs(spark, f"{scratch}/out")["price_change"].collect()
     assert [(r.start_price, r.end_price, r.price_change_pct) for r in changes] == [(10.0, 12.0, 20.0)] * 5
+
+
+def test_bar_job_reads_the_landed_ticks_once(spark, scratch, monkeypatch):
+    day = dt.timedelta(days=1)
+    ticks = [dict(seq=i, symbol="A", event_time=T0 + i * day, landed_at=T0 + i * day, price=10.0 + i, volume=1) for i in range(3)]
+    landed, seen = counted(spark.createDataFrame([tuple(t.get(c) for c in LANDED_TICKS.fieldNames()) for t in ticks], LANDED_TICKS), "price")
+    monkeypatch.setattr(SB.TB, "read_table", lambda *_: landed)
+    bars = SB.bar_table_job(spark, "", as_of="2025-03-10 00:00:00", target=f"{scratch}/bars").collect()
+    assert seen.value == 3
+    assert sorted(r.avg_price for r in bars) == [10.0, 11.0, 12.0]
