@@ -77,6 +77,11 @@ def test_price_change_keeps_one_state_and_ignores_copies(spark, scratch):
     assert [(r.start_price, r.end_price, r.price_change_pct) for r in changes] == [(10.0, 12.0, 20.0)] * 5
 
 
+def test_large_batches_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_ROWS", 10)
+    assert sinks.spread(spark.range(1000), "id").rdd.getNumPartitions() == 100
+
+
 def test_bar_job_reads_the_landed_ticks_once(spark, scratch, monkeypatch):
     day = dt.timedelta(days=1)
     ticks = [dict(seq=i, symbol="A", event_time=T0 + i * day, landed_at=T0 + i * day, price=10.0 + i, volume=1) for i in range(3)]
