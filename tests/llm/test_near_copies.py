@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from marketpulse.llm import near_copies
 from marketpulse.llm.components import connected_components
 
@@ -62,6 +63,20 @@ def test_links_of_all_pairs(spark, texts, monkeypatch):
     check(spark, rows, 5, 80)
 
 
+def test_similar_sets_share_runs():
+    rng = np.random.default_rng(3)
+    for percent in (80, 90):
+        for _ in range(4000):
+            common = int(rng.integers(3, 60))
+            room = common * (100 - percent) // percent
+            a = int(rng.integers(0, room + 1))
+            values = rng.permutation(rng.integers(0, 2**63, common + room, np.uint64))
+            x, y = np.sort(values[:common + a]), np.sort(np.r_[values[:common], values[common + a:]])
+            if room:
+                least = near_copies.shared_in_prefixes(min(len(x), len(y)))
+                assert len(np.intersect1d(near_copies.runs(x, percent), near_copies.runs(y, percent))) >= least
+
+
 def test_one_of_each_group_stays(docs, no_docs):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
