@@ -77,6 +77,22 @@ def test_similar_sets_share_runs():
                 assert len(np.intersect1d(near_copies.runs(x, percent), near_copies.runs(y, percent))) >= least
 
 
+def test_large_groups_are_split(spark, monkeypatch):
+    """Made-up texts that hang together by chance: each shares a few words with the next one, and some have a near copy."""
+    words = [f"w{i}" for i in range(6000)]
+    rows = []
+    for i in range(150):
+        text = words[30 * i:30 * i + 60]
+        rows += [(2 * i, " ".join(text))] + ([(2 * i + 1, " ".join(text[:-1] + ["new"]))] if i % 5 == 0 else [])
+    monkeypatch.setattr(near_copies, "BLOCK_ELEMENTS", 300)
+    groups = []
+    split = near_copies._split
+    monkeypatch.setattr(near_copies, "_split", lambda before, *rest: groups.extend([before, split(before, *rest)]) or groups[-1])
+    check(spark, rows, 3, 90)
+    before, after = (g.groupBy("component").count().agg({"count": "max"}).first()[0] for g in groups)
+    assert before > 20 and after < before / 4
+
+
 def test_one_of_each_group_stays(docs, no_docs):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
