@@ -65,6 +65,14 @@ def test_lines_of_the_nearest_page_go(spark):
     assert texts(spark, site) == dict(enumerate(want))
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    def page(story):
+        return f"<div>Menu</div><article><div>Print this page</div><p>A quote</p><div>{story}</div></article><div>Place {story}</div>"
+
+    site = [("http://a.org/1", page("First story")), ("http://a.org/2", page("Second story"))]
+    assert texts(spark, site) == {0: "A quote\nFirst story", 1: "A quote\nSecond story"}
+
+
 def test_a_large_site_is_compared_across_ranges(spark):
     """One host fills all ranges; each page still meets a neighbour."""
     site = [(f"http://a.org/{i:04}", f"<div>Menu</div><div>Story {i}</div><div>Imprint</div>") for i in range(400)]
