@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
-from marketpulse.llm import near_copies
+from marketpulse.llm import components, near_copies
 from marketpulse.llm.components import connected_components
+from pyspark.sql import functions as F
 
 
 def shingles(text, k):
@@ -93,6 +94,16 @@ def test_large_groups_are_split(spark, monkeypatch):
     assert before > 20 and after < before / 4
 
 
+def test_only_needed_texts_are_shuffled(spark):
+    """Of made-up texts, nearly all that are not asked for go before the merge."""
+    texts = spark.range(-2000, 2000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    nodes = spark.createDataFrame([(i, -i) for i in range(-2000, 2000, 7)], "id long, component long")
+    found = near_copies._texts_of(nodes, texts)
+    assert {tuple(r) for r in found.collect()} == {(i, -i, str(i)) for i in range(-2000, 2000, 7)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "bitmap" in plan and plan.count("Join") == 2
+
+
 def test_one_of_each_group_stays(docs, no_docs):
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
@@ -101,7 +112,9 @@ def test_one_of_each_group_stays(docs, no_docs):
     assert near_copies.without_near_copies(no_docs).count() == 0
 
 
-def test_components_of_paths_and_stars(spark):
+def test_components_of_paths_and_stars(spark, monkeypatch):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (300, 200), (200, 300), (500, 139)]
-    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "x long, y long").repartition(5)).collect()}
-    assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)} | {200: 200, 300: 200, 500: 100}
+    for nodes in (components.TASK_NODES, 20):  # in one task, and in rounds
+        monkeypatch.setattr(components, "TASK_NODES", nodes)
+        got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "x long, y long").repartition(5)).collect()}
+        assert got == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)} | {200: 200, 300: 200, 500: 100}
