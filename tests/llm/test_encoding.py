@@ -2,8 +2,9 @@
 
 import os
 import random
+import tracemalloc
 
-from marketpulse.llm.encoding import library_encoder
+from marketpulse.llm.encoding import ChunkEncoder, library_encoder
 from tokenizers import Tokenizer
 
 
@@ -19,3 +20,15 @@ def test_chunks_give_the_ids_of_whole_texts(texts, tokenizer_dir):
         for text, n in zip(made, counts):
             assert ids[at:at + n].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
             at += n
+
+
+def test_many_different_words_take_little_memory():
+    encoder = ChunkEncoder(lambda chunks: [[1]] * len(chunks), spaced=True)
+    tracemalloc.start()
+    try:
+        for first in range(0, 600_000, 20_000):
+            encoder.encode([" ".join(f"word{i}" for i in range(first, first + 20_000))])
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 50_000_000
