@@ -22,6 +22,18 @@ def test_chunks_give_the_ids_of_whole_texts(texts, tokenizer_dir):
             at += n
 
 
+def test_words_in_other_case_are_looked_up_once():
+    asked = []
+
+    def encode_chunks(chunks):
+        asked.extend(chunks)
+        return [[len(c)] for c in chunks]
+
+    ids, counts = ChunkEncoder(encode_chunks, spaced=False).encode(["Word word, WORD", "", "<|WORD|> word"])
+    assert sorted(asked) == [",", "<|WORD|>", "word"]
+    assert (ids.tolist(), counts.tolist()) == ([4, 4, 1, 4, 8, 4], [4, 0, 2])
+
+
 def test_many_different_words_take_little_memory():
     encoder = ChunkEncoder(lambda chunks: [[1]] * len(chunks), spaced=True)
     tracemalloc.start()
